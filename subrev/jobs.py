@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subrev.plans import (bridge_reports, customer_reports, event_reports, month_end,
+                          payment_reports)
 from subrev.plans.models import Models
 
 
@@ -69,3 +71,205 @@ def fct_churn(spark: SparkSession, folder: str) -> DataFrame:
 
 def fct_payments(spark: SparkSession, folder: str) -> DataFrame:
     return _models(spark, folder).fct_payments
+
+
+# ---------------------------------------------------------------- month-end reports
+def mrr_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    return month_end.mrr_point_in_time(_models(spark, folder).int_subscription_periods)
+
+
+def customer_monthly_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    return month_end.customer_monthly_mrr(_models(spark, folder).int_subscription_periods)
+
+
+def mrr_by_tier_month(spark: SparkSession, folder: str) -> DataFrame:
+    return month_end.mrr_by_tier_month(_models(spark, folder).int_subscription_periods)
+
+
+def plan_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return month_end.plan_mix_by_month(m.int_subscription_periods, m.stg_plans)
+
+
+def arpu_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return month_end.arpu_by_month(_models(spark, folder).int_subscription_periods)
+
+
+def logo_churn_rate(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return month_end.logo_churn_rate(m.int_subscription_periods, m.int_mrr_movements)
+
+
+def mrr_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return month_end.mrr_by_country_month(month_end.customer_monthly_mrr(m.int_subscription_periods),
+                                          m.stg_customers)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return month_end.cohort_retention(m.int_customer_cohorts,
+                                      month_end.customer_monthly_mrr(m.int_subscription_periods))
+
+
+def net_revenue_retention_12m(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return month_end.net_revenue_retention_12m(month_end.customer_monthly_mrr(m.int_subscription_periods))
+
+
+def mrr_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return month_end.mrr_reconciliation(month_end.mrr_point_in_time(m.int_subscription_periods),
+                                        m.fct_mrr_by_month)
+
+
+# ---------------------------------------------------------------- bridge reports
+def mrr_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return bridge_reports.mrr_growth(_models(spark, folder).fct_mrr_by_month)
+
+
+def mrr_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    return bridge_reports.mrr_waterfall(_models(spark, folder).fct_mrr_by_month)
+
+
+def mrr_quarterly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return bridge_reports.mrr_period_rollup(_models(spark, folder).fct_mrr_by_month, "quarter")
+
+
+def mrr_yearly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return bridge_reports.mrr_period_rollup(_models(spark, folder).fct_mrr_by_month, "year")
+
+
+def mrr_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return bridge_reports.mrr_retention(_models(spark, folder).fct_mrr_by_month)
+
+
+def quick_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return bridge_reports.quick_ratio(_models(spark, folder).fct_mrr_by_month)
+
+
+def month_spine(spark: SparkSession, folder: str) -> DataFrame:
+    return bridge_reports.month_spine(_models(spark, folder).raw.subscription_events)
+
+
+def mrr_bridge_dense(spark: SparkSession, folder: str) -> DataFrame:
+    return bridge_reports.mrr_bridge_dense(_models(spark, folder).fct_mrr_by_month)
+
+
+# ---------------------------------------------------------------- customer reports
+def churn_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return customer_reports.churn_by_tier(m.int_mrr_movements, m.stg_plans)
+
+
+def churn_events(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return customer_reports.churn_events(m.int_mrr_movements, m.stg_plans, m.int_customer_cohorts)
+
+
+def ltv_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.ltv_by_channel(_models(spark, folder).dim_customers)
+
+
+def ltv_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.ltv_by_segment(_models(spark, folder).dim_customers)
+
+
+def cohort_ltv(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.cohort_ltv(_models(spark, folder).dim_customers)
+
+
+def payment_success_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return customer_reports.payment_success_by_country(m.fct_payments, m.dim_customers)
+
+
+def top_customers_by_ltv(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.top_customers_by_ltv(_models(spark, folder).dim_customers)
+
+
+def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.revenue_concentration(_models(spark, folder).dim_customers)
+
+
+def signup_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.signup_trend(_models(spark, folder).stg_customers)
+
+
+def customer_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return customer_reports.customer_snapshot_as_of(m.stg_customers, m.stg_subscriptions,
+                                                    m.int_subscription_periods, m.raw.payments)
+
+
+# ---------------------------------------------------------------- payment reports
+def payment_outcomes_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_reports.payment_outcomes_by_month(_models(spark, folder).stg_payments)
+
+
+def refund_rate_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return payment_reports.refund_rate_by_plan(m.stg_payments, m.stg_subscriptions, m.stg_plans)
+
+
+def duplicate_payment_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_reports.duplicate_payment_audit(_models(spark, folder).raw.payments)
+
+
+def currency_mix_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_reports.currency_mix_audit(_models(spark, folder).raw.payments)
+
+
+def dunning_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_reports.dunning_recovery(_models(spark, folder).stg_payments)
+
+
+def payment_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_reports.payment_volume_anomalies(_models(spark, folder).stg_payments)
+
+
+def recognized_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return payment_reports.recognized_revenue_by_month(m.stg_payments, m.stg_subscriptions, m.stg_plans)
+
+
+def approx_paying_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return payment_reports.approx_paying_customers_by_month(m.stg_payments, m.stg_subscriptions)
+
+
+def payment_amount_quantiles_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return payment_reports.payment_amount_quantiles_by_plan(m.stg_payments, m.stg_subscriptions)
+
+
+def heavy_subscriptions_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_reports.heavy_subscriptions_approx(_models(spark, folder).raw.payments)
+
+
+def stratified_payment_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_reports.stratified_payment_sample(_models(spark, folder).stg_payments)
+
+
+def involuntary_churn(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return payment_reports.involuntary_churn(m.int_mrr_movements, m.stg_payments)
+
+
+# ---------------------------------------------------------------- event reports
+def late_event_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return event_reports.late_event_audit(_models(spark, folder).raw.subscription_events)
+
+
+def orphan_event_audit(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return event_reports.orphan_event_audit(m.stg_subscription_events, m.stg_subscriptions, m.stg_plans)
+
+
+def reactivation_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return event_reports.reactivation_rate(_models(spark, folder).int_mrr_movements)
+
+
+def tier_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return event_reports.tier_transition_matrix(m.int_mrr_movements, m.stg_plans)

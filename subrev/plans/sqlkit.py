@@ -40,7 +40,10 @@ def statement(final: str, *reads: str) -> str:
     if not names:
         return final.strip()
     ctes = ",\n".join(f"{n} AS (\n{_MODELS[n][1]}\n)" for n in names)
-    return f"WITH {ctes}\n{final.strip()}"
+    final = final.strip()
+    if final[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{final[5:]}"
+    return f"WITH {ctes}\n{final}"
 
 
 def model_statement(name: str) -> str:
