@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subrev.plans import (bridge_reports, customer_reports, event_reports, month_end,
-                          payment_reports)
+from subrev.plans import (bridge_reports, customer_reports, event_reports, lifecycle, month_end,
+                          payment_reports, quality)
 from subrev.plans.models import Models
+from subrev.session import work_dir
 
 
 def _models(spark: SparkSession, folder: str) -> Models:
@@ -273,3 +274,72 @@ def reactivation_rate(spark: SparkSession, folder: str) -> DataFrame:
 def tier_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
     return event_reports.tier_transition_matrix(m.int_mrr_movements, m.stg_plans)
+
+
+# ---------------------------------------------------------------- lifecycle
+def billing_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return lifecycle.billing_schedule(m.int_subscription_periods, m.stg_plans)
+
+
+def billing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return lifecycle.billing_reconciliation(lifecycle.billing_schedule(m.int_subscription_periods, m.stg_plans),
+                                            m.stg_payments)
+
+
+def periods_from_events(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.periods_from_events(_models(spark, folder).int_mrr_movements)
+
+
+def history_vs_events_diff(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return lifecycle.history_vs_events_diff(m.stg_subscriptions, lifecycle.periods_from_events(m.int_mrr_movements))
+
+
+def lifecycle_rates(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return lifecycle.lifecycle_rates(m.int_subscription_periods, m.int_mrr_movements, m.stg_plans)
+
+
+def time_to_churn(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return lifecycle.time_to_churn(m.int_customer_cohorts, m.int_mrr_movements)
+
+
+def overlapping_periods_check(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.overlapping_periods_check(_models(spark, folder).stg_subscriptions)
+
+
+def tier_mix_projection(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    rates = lifecycle.lifecycle_rates(m.int_subscription_periods, m.int_mrr_movements, m.stg_plans)
+    return lifecycle.tier_mix_projection(rates, m.int_mrr_movements, m.stg_plans,
+                                         month_end.mrr_by_tier_month(m.int_subscription_periods))
+
+
+# ---------------------------------------------------------------- data quality
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique_keys(_models(spark, folder).raw)
+
+
+def check_not_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null_keys(_models(spark, folder).raw)
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_accepted_values(_models(spark, folder).raw)
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_relationships(_models(spark, folder).raw)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quality_report(_models(spark, folder).raw)
+
+
+def staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes accepted and quarantined rows under a fresh folder of the session's
+    checkpoint location and returns the failure counts."""
+    return quality.staging_quarantine(_models(spark, folder).raw, work_dir(spark, "quarantine"))

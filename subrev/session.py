@@ -39,6 +39,22 @@ def build_session(master: str | None = None, app_name: str = "subrev",
     return spark
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of the session.
+
+    On a cluster this is the shared ``spark.checkpoint.dir``. Only when the
+    session names none (a local run or a test) is a private folder created.
+    """
+    base = spark.sparkContext.getCheckpointDir()
+    if base:
+        return base
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = tempfile.mkdtemp(prefix="subrev-")
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir() or base
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for lineage cuts, stream progress and published tables.
 
@@ -46,17 +62,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     session names none (a local run or a test) is a private folder created and
     set as the checkpoint directory.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="subrev-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    path = os.path.join(base, name)
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-    return _fresh(path)
+    base = ensure_checkpoint_dir(spark)
+    path = _fresh(base.rstrip("/") + "/" + name)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if ":" not in local.split("/")[0]:
+        os.makedirs(local, exist_ok=True)
+    return path
 
 
 def _fresh(path: str) -> str:
