@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subrev.plans import (bridge_reports, customer_reports, event_reports, lifecycle, month_end,
-                          payment_reports, quality)
+                          payment_reports, quality, warehouse)
+from subrev.sources import csv
+from subrev.sources.tables import RAW_TABLES
 from subrev.plans.models import Models
 from subrev.session import work_dir
 
@@ -343,3 +345,16 @@ def staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Writes accepted and quarantined rows under a fresh folder of the session's
     checkpoint location and returns the failure counts."""
     return quality.staging_quarantine(_models(spark, folder).raw, work_dir(spark, "quarantine"))
+
+
+# ---------------------------------------------------------------- loading, export and build
+def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports the raw tables as CSV under a fresh work folder and checks the round trip."""
+    raw = _models(spark, folder).raw
+    tables = {name: raw.table(name) for name in RAW_TABLES}
+    return csv.roundtrip_report(spark, tables, work_dir(spark, "csv-export"))
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds every model and publishes the marts under a fresh work folder."""
+    return warehouse.build(_models(spark, folder).raw, work_dir(spark, "warehouse"))

@@ -1,0 +1,8 @@
+"""Incremental jobs on Structured Streaming.
+
+Each job reads an append-only feed (lifecycle events in arrival order, or the
+payment processor's charge feed) with the file source, keeps its state in the
+streaming checkpoint, and publishes results with the versioned publisher, so a
+job stopped at any point resumes from its saved progress without missing or
+double-counting rows.
+"""
