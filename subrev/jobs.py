@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subrev.plans import (bridge_reports, customer_reports, event_reports, lifecycle, month_end,
-                          payment_reports, quality, warehouse)
+from subrev.plans import (bridge_reports, customer_reports, event_reports, forecast, lifecycle, month_end,
+                          payment_reports, quality, staging, warehouse)
 from subrev.sources import csv
 from subrev.sources.tables import RAW_TABLES
 from subrev.plans.models import Models
@@ -358,3 +358,21 @@ def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Builds every model and publishes the marts under a fresh work folder."""
     return warehouse.build(_models(spark, folder).raw, work_dir(spark, "warehouse"))
+
+
+def ltv_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.ltv_percentiles_approx(_models(spark, folder).dim_customers)
+
+
+# ---------------------------------------------------------------- forecasts
+def mrr_forecast_12m(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    rates = lifecycle.lifecycle_rates(m.int_subscription_periods, m.int_mrr_movements, m.stg_plans)
+    return forecast.mrr_forecast_12m(rates, m.int_mrr_movements, m.stg_plans,
+                                     month_end.mrr_by_tier_month(m.int_subscription_periods))
+
+
+def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return forecast.churn_propensity(m.int_subscription_periods, m.int_mrr_movements,
+                                     staging.clean_payments(m.raw.payments), m.stg_plans, m.stg_customers)

@@ -108,6 +108,25 @@ def revenue_concentration(dim_customers: DataFrame, fractions=CONCENTRATION_FRAC
                          ratio(top_ltv, total_col).alias("share"))
 
 
+# Percentiles of lifetime value reported, and the rank accuracy of the sketch (1 / 10000).
+LTV_PERCENTILES = (0.5, 0.9, 0.99)
+LTV_PERCENTILE_ACCURACY = 10_000
+
+
+def ltv_percentiles_approx(dim_customers: DataFrame, percentiles=LTV_PERCENTILES) -> DataFrame:
+    """Approximate percentiles of lifetime value; each value is one held by a customer.
+
+    ``percentile_approx`` merges per-partition sketches, so no sort of all
+    customers is needed; its rank error is 1 / accuracy of the row count.
+    """
+    q = F.percentile_approx("lifetime_value", list(percentiles), LTV_PERCENTILE_ACCURACY)
+    values = dim_customers.agg(q.alias("v"))
+    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in percentiles]).alias("percentile"),
+                         F.col("v").alias("value"))
+    return values.select(F.explode(pairs).alias("p")).select(
+        F.col("p.percentile").alias("percentile"), money("p.value").alias("value"))
+
+
 def signup_trend(customers: DataFrame) -> DataFrame:
     """Signups per month, each month's share of all signups and the running total."""
     monthly = customers.groupBy(month_start("signup_date").alias("cohort_month")).agg(

@@ -219,21 +219,20 @@ def overlapping_periods_check(subs: DataFrame) -> DataFrame:
             .agg(F.max("overlap_days").cast("int").alias("overlap_days")))
 
 
-def tier_mix_projection(rates: DataFrame, movements: DataFrame, plans: DataFrame, tier_month: DataFrame,
-                        start_month: dt.date = LAST_MONTH, steps: int = 12) -> DataFrame:
-    """Active subscriptions per tier projected ``steps`` months ahead with a Markov chain.
+def transition_matrix(rates: DataFrame, movements: DataFrame, plans: DataFrame) -> DataFrame:
+    """Monthly transition probabilities between tiers and the absorbing 'churned' state.
 
-    The transition matrix has one row per pair of states (tiers plus the
-    absorbing 'churned'), so its size is bounded by the plan catalog; each step
-    is a join of the state vector with it and a sum per target state.
+    Moving from tier i to tier j is the number of expansion or contraction
+    movements from i to j over the subscription months of i; churning is the
+    tier's churn rate; staying takes the rest. The matrix has one row per pair
+    of states, so its size is bounded by the plan catalog.
     """
     spark = rates.sparkSession
     states = rates.select("tier", "subscription_months", "churn_rate")
     moves = with_tiers(movements.filter(F.col("movement_type").isin("expansion", "contraction")), plans)
     moves = moves.filter(F.col("from_tier") != F.col("to_tier"))
     counts = moves.groupBy(F.col("from_tier").alias("tier"), "to_tier").agg(F.count(F.lit(1)).alias("n"))
-    known = states.select(F.col("tier").alias("to_tier"))
-    counts = counts.join(known, "to_tier", "left_semi")
+    counts = counts.join(states.select(F.col("tier").alias("to_tier")), "to_tier", "left_semi")
     moving = counts.join(states, "tier").select(
         F.col("tier").alias("src"), F.col("to_tier").alias("dst"),
         F.coalesce(ratio("n", "subscription_months"), F.lit(0.0)).alias("p"))
@@ -244,30 +243,58 @@ def tier_mix_projection(rates: DataFrame, movements: DataFrame, plans: DataFrame
         leaving.groupBy("src").agg(F.sum("p").alias("out")), "src", "left")
         .select("src", F.col("src").alias("dst"), (F.lit(1.0) - F.coalesce("out", F.lit(0.0))).alias("p")))
     absorbing = spark.createDataFrame([("churned", "churned", 1.0)], "src string, dst string, p double")
-    matrix = leaving.unionByName(staying).unionByName(absorbing)
-    start = (states.select("tier").join(
-        tier_month.filter(F.col("month") == F.lit(start_month).cast("date")).select("tier", "active_subscriptions"),
-        "tier", "left")
-        .select(F.col("tier").alias("state"), F.coalesce("active_subscriptions", F.lit(0)).cast("double").alias("x")))
-    x = start.unionByName(spark.createDataFrame([("churned", 0.0)], "state string, x double"))
-    # Checkpoints keep each step's plan one join deep instead of nesting all earlier steps.
+    return leaving.unionByName(staying).unionByName(absorbing)
+
+
+def project(matrix: DataFrame, start: DataFrame, steps: int, inflow: DataFrame | None = None) -> DataFrame:
+    """Apply the transition matrix ``steps`` times to the state vector ``start``
+    (state, x), adding ``inflow`` (state, x) after every step.
+
+    Each step is a join of the vector with the matrix and a sum per target
+    state. Checkpoints keep each step's plan one join deep instead of nesting
+    all earlier steps.
+    """
+    spark = matrix.sparkSession
     ensure_checkpoint_dir(spark)
     matrix = matrix.checkpoint(eager=True)
     if fits_broadcast(matrix):
         matrix = F.broadcast(matrix)
-    x = x.checkpoint(eager=True)
+    if inflow is not None:
+        inflow = inflow.checkpoint(eager=True)
+    x = start.checkpoint(eager=True)
     out = []
     for k in range(1, steps + 1):
-        x = (x.join(matrix, F.col("state") == F.col("src"), "inner")
-             .groupBy(F.col("dst").alias("state")).agg(F.sum(F.col("x") * F.col("p")).alias("x")))
-        x = x.checkpoint(eager=True)
-        out.append(x.select(F.lit(k).cast("int").alias("step"), "state", F.col("x").alias("expected_subscriptions")))
+        x = x.join(matrix, F.col("state") == F.col("src"), "inner").select(
+            F.col("dst").alias("state"), (F.col("x") * F.col("p")).alias("x"))
+        if inflow is not None:
+            x = x.unionByName(inflow.select("state", "x"))
+        x = x.groupBy("state").agg(F.sum("x").alias("x")).checkpoint(eager=True)
+        out.append(x.select(F.lit(k).cast("int").alias("step"), "state", "x"))
     result = out[0]
     for o in out[1:]:
         result = result.unionByName(o)
     return result
 
 
+def tier_start_vector(states: DataFrame, tier_month: DataFrame, month: dt.date) -> DataFrame:
+    """Active subscriptions per tier in force at the end of ``month`` (0 when none), churned 0."""
+    spark = states.sparkSession
+    start = (states.select("tier").join(
+        tier_month.filter(F.col("month") == F.lit(month).cast("date")).select("tier", "active_subscriptions"),
+        "tier", "left")
+        .select(F.col("tier").alias("state"),
+                F.coalesce("active_subscriptions", F.lit(0)).cast("double").alias("x")))
+    return start.unionByName(spark.createDataFrame([("churned", 0.0)], "state string, x double"))
+
+
+def tier_mix_projection(rates: DataFrame, movements: DataFrame, plans: DataFrame, tier_month: DataFrame,
+                        start_month: dt.date = LAST_MONTH, steps: int = 12) -> DataFrame:
+    """Active subscriptions per tier projected ``steps`` months ahead with a Markov chain."""
+    matrix = transition_matrix(rates, movements, plans)
+    x0 = tier_start_vector(rates, tier_month, start_month)
+    return project(matrix, x0, steps).select("step", "state", F.col("x").alias("expected_subscriptions"))
+
+
 # ---------------------------------------------------------------- SQL statements
 
 model("billing_schedule", """
