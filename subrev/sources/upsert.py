@@ -45,11 +45,23 @@ class LatestVersionTable:
                 out.append((name, current_path(self.spark, f"{self.root}/deltas/{name}")))
         return out
 
-    def _base(self) -> tuple[str, str | None]:
+    def _base(self) -> tuple[set[str], str | None]:
+        """The latest committed base and the names of the deltas folded into it."""
         versions = committed_versions(self.spark, f"{self.root}/base")
         if not versions:
-            return "", None
-        return versions[-1], current_path(self.spark, f"{self.root}/base")
+            return set(), None
+        fs, hpath = self._fs(f"{self.root}/covered/{versions[-1]}")
+        stream = fs.open(hpath)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            names, line = set(), reader.readLine()
+            while line is not None:
+                names.add(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        return names, current_path(self.spark, f"{self.root}/base")
 
     def merge(self, batch: DataFrame, name: str) -> None:
         """Merge one named batch; a batch already merged under ``name`` is skipped.
@@ -65,15 +77,28 @@ class LatestVersionTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the committed deltas into a new base version."""
-        if not self._known:
+        """Fold the committed deltas into a new base version.
+
+        The list of folded deltas is written before the base is committed, so
+        a committed base always knows what it covers.
+        """
+        covered, _ = self._base()
+        names = sorted(self._known)
+        if not names or set(names) <= covered:
             return
-        publish(self.read(), f"{self.root}/base", max(self._known))
+        version = f"{len(names):012d}"
+        fs, hpath = self._fs(f"{self.root}/covered/{version}")
+        out = fs.create(hpath, True)
+        try:
+            out.write(bytearray("\n".join(names).encode("utf-8")))
+        finally:
+            out.close()
+        publish(self.read(), f"{self.root}/base", version)
         self._pending = 0
 
     def read(self) -> DataFrame:
         covered, base = self._base()
-        paths = ([base] if base else []) + [p for n, p in sorted(self._known.items()) if n > covered]
+        paths = ([base] if base else []) + [p for n, p in sorted(self._known.items()) if n not in covered]
         if not paths:
             raise FileNotFoundError(f"nothing merged into {self.root} yet")
         return first_per_key(self.spark.read.parquet(*paths), self.keys, self.order)
