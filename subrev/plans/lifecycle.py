@@ -83,8 +83,9 @@ def periods_from_events(movements: DataFrame) -> DataFrame:
     """Rebuild type-2 history: each opening movement starts a period that the
     customer's next movement closes (as canceled or superseded); the last stays active."""
     moves = movements.filter(F.col("movement_type") != "other").distinct()
-    w = Window.partitionBy("customer_id").orderBy("event_date", "event_id", "subscription_id",
-                                                  "movement_type", "new_plan_id")
+    w = Window.partitionBy("customer_id").orderBy(
+        *[F.col(c).asc_nulls_last() for c in ("event_date", "event_id", "subscription_id", "movement_type",
+                                              "new_plan_id")])
     nxt = moves.select("*", F.lead("event_date").over(w).alias("_next_date"),
                        F.lead("movement_type").over(w).alias("_next_type"))
     status = (F.when(F.col("_next_type").isNull(), "active").when(F.col("_next_type") == "churn", "canceled")
@@ -339,7 +340,9 @@ model("periods_from_events", """
 WITH m AS (SELECT DISTINCT * FROM int_mrr_movements WHERE movement_type <> 'other'),
 n AS (SELECT *, lead(event_date) OVER w AS next_date, lead(movement_type) OVER w AS next_type
       FROM m WINDOW w AS (PARTITION BY customer_id
-                          ORDER BY event_date, event_id, subscription_id, movement_type, new_plan_id))
+                          ORDER BY event_date ASC NULLS LAST, event_id ASC NULLS LAST,
+                                   subscription_id ASC NULLS LAST, movement_type ASC NULLS LAST,
+                                   new_plan_id ASC NULLS LAST))
 SELECT subscription_id, customer_id, new_plan_id AS plan_id, event_date AS start_date, next_date AS end_date,
        CASE WHEN next_type IS NULL THEN 'active' WHEN next_type = 'churn' THEN 'canceled' ELSE 'superseded' END
            AS status
