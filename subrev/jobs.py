@@ -109,6 +109,12 @@ def mrr_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
                                           m.stg_customers)
 
 
+def mrr_by_channel_month(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return month_end.mrr_by_channel_month(month_end.customer_monthly_mrr(m.int_subscription_periods),
+                                          m.stg_customers)
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
     return month_end.cohort_retention(m.int_customer_cohorts,

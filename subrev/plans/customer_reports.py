@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from subrev.functions import month_start
 from subrev.functions.numeric import money, ratio, zero_money
 from subrev.operators.ranking import rank_descending
+from subrev.operators.slicing import sliced_measures
 from subrev.plans import marts, staging
 from subrev.plans.marts import churn_with_tier
 from subrev.plans.params import SNAPSHOT_DATE
@@ -64,12 +65,12 @@ def cohort_ltv(dim_customers: DataFrame) -> DataFrame:
 def payment_success_by_country(fct_payments: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Payment success per customer country; the dimension key is unique, so no fan-out."""
     paid = fct_payments.filter(F.col("customer_id").isNotNull())
-    joined = paid.join(dim_customers.select("customer_id", "country"), "customer_id", "inner")
-    out = joined.groupBy("country").agg(
-        F.count(F.lit(1)).alias("payments"),
-        F.sum("is_successful_payment").cast("bigint").alias("succeeded_payments"),
-        F.coalesce(money(F.sum(F.when(F.col("is_successful_payment") == 1, F.col("amount")))), zero_money())
-        .alias("succeeded_amount"))
+    succeeded = F.col("is_successful_payment") == 1
+    out = sliced_measures(paid, dim_customers, "customer_id", ["country"], {
+        "payments": F.count(F.lit(1)),
+        "succeeded_payments": F.sum("is_successful_payment").cast("bigint"),
+        "succeeded_amount": F.coalesce(money(F.sum(F.when(succeeded, F.col("amount")))), zero_money()),
+    })
     return out.select("country", "payments", "succeeded_payments",
                       ratio(F.col("succeeded_payments"), F.col("payments")).alias("success_rate"),
                       "succeeded_amount")

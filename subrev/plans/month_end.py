@@ -142,6 +142,15 @@ def mrr_by_country_month(customer_months: DataFrame, customers: DataFrame) -> Da
         money(F.sum("mrr")).alias("mrr"))
 
 
+def mrr_by_channel_month(customer_months: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customer-month MRR grouped by acquisition channel as staged ('unknown' when
+    missing, NULL when the customer is unknown), to compare funnels by revenue in force."""
+    joined = customer_months.join(customers.select("customer_id", "acquisition_channel"), "customer_id", "left")
+    return joined.groupBy("month", "acquisition_channel").agg(
+        F.count(F.when(F.col("mrr") > 0, 1)).cast("bigint").alias("paying_customers"),
+        money(F.sum("mrr")).alias("mrr"))
+
+
 def cohort_retention(cohorts: DataFrame, customer_months: DataFrame, last: dt.date = LAST_MONTH) -> DataFrame:
     """Logo and revenue retention of each signup cohort by months since signup."""
     sizes = (cohorts.filter(F.col("cohort_month").isNotNull() & (F.col("cohort_month") <= F.lit(last)))
@@ -275,6 +284,12 @@ SELECT cm.month, c.country, count(CASE WHEN cm.mrr > 0 THEN 1 END) AS customers,
 FROM customer_monthly_mrr cm LEFT JOIN stg_customers c ON cm.customer_id = c.customer_id
 GROUP BY cm.month, c.country""", "customer_monthly_mrr", "stg_customers")
 
+MRR_BY_CHANNEL_MONTH_SQL = statement("""
+SELECT cm.month, c.acquisition_channel, count(CASE WHEN cm.mrr > 0 THEN 1 END) AS paying_customers,
+       sum(cm.mrr)::DECIMAL(38,2) AS mrr
+FROM customer_monthly_mrr cm LEFT JOIN stg_customers c ON cm.customer_id = c.customer_id
+GROUP BY cm.month, c.acquisition_channel""", "customer_monthly_mrr", "stg_customers")
+
 COHORT_RETENTION_SQL = statement("""
 WITH sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM int_customer_cohorts
                WHERE cohort_month <= DATE '2025-06-01' GROUP BY cohort_month),

@@ -1,6 +1,6 @@
 """The data-quality suite over the raw tables and the staging quarantine.
 
-Keys, accepted values and relationships follow the warehouse's contract: the
+Keys, accepted values and relationships follow the warehouse's rules: the
 four primary keys must be unique and present, statuses, event types and tiers
 must come from their lists after trimming and lower-casing, and every foreign
 key must find its parent.
