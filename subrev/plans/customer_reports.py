@@ -17,6 +17,7 @@ from subrev.plans import marts, staging
 from subrev.plans.marts import churn_with_tier
 from subrev.plans.params import SNAPSHOT_DATE
 from subrev.plans.sqlkit import statement
+from subrev.session import ensure_checkpoint_dir
 
 # The statements below read the mart models registered by this module.
 READS_FROM = marts.__name__
@@ -95,12 +96,16 @@ CONCENTRATION_FRACTIONS = (0.01, 0.1, 0.5)
 def revenue_concentration(dim_customers: DataFrame, fractions=CONCENTRATION_FRACTIONS) -> DataFrame:
     """Share of all lifetime value held by the top 1%, 10% and 50% of customers."""
     spark = dim_customers.sparkSession
-    totals = dim_customers.agg(F.count(F.lit(1)).alias("n"), F.sum("lifetime_value").alias("total")).first()
+    # The values are materialized once (in the shared checkpoint folder) and feed
+    # both the totals and the ranking, instead of building the dimension twice.
+    ensure_checkpoint_dir(spark)
+    values = dim_customers.select("lifetime_value").checkpoint(eager=True)
+    totals = values.agg(F.count(F.lit(1)).alias("n"), F.sum("lifetime_value").alias("total")).first()
     n, total = totals["n"], totals["total"]
     targets = spark.createDataFrame(
         [(float(f), int(math.ceil(decimal.Decimal(str(f)) * n))) for f in fractions],
         "fraction double, top_customers bigint")
-    ranked = rank_descending(dim_customers.select("lifetime_value"), "lifetime_value")
+    ranked = rank_descending(values, "lifetime_value")
     picked = targets.join(ranked.select("position", "running_total"),
                           F.col("position") == F.col("top_customers"), "left")
     top_ltv = F.coalesce(money("running_total"), zero_money())

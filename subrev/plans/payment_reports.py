@@ -11,6 +11,7 @@ from subrev.functions import clean_upper, month_start
 from subrev.functions.numeric import money, ratio, zero_money
 from subrev.operators.dedup import ordering_key
 from subrev.operators.lookup import lookup_join
+from subrev.operators.skew import split_hot_join
 from subrev.operators.windows import days_with_match
 from subrev.plans import marts, staging
 from subrev.plans.sqlkit import statement
@@ -207,7 +208,7 @@ def payment_amount_quantiles_by_plan(payments: DataFrame, subs: DataFrame) -> Da
     most charges is summarized in parallel before the final merge.
     """
     paid = payments.filter((F.col("status") == "succeeded") & F.col("amount").isNotNull())
-    with_plan = paid.join(plan_of_subscription(subs), "subscription_id", "left")
+    with_plan = split_hot_join(paid, plan_of_subscription(subs), "subscription_id", "left")
     q = F.percentile_approx("amount", [0.5, 0.95], PERCENTILE_ACCURACY)
     return with_plan.groupBy("plan_id").agg(F.count(F.lit(1)).alias("n_payments"), q.alias("_q")).select(
         "plan_id", "n_payments", F.col("_q")[0].cast("decimal(10,2)").alias("median"),

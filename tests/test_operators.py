@@ -108,3 +108,17 @@ def test_transition_projection_matches_matrix_power(spark):
         x = x @ p
         for i, s in enumerate(["a", "b", "churned"]):
             assert abs(got[(k, s)] - x[i]) < 1e-9
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    # One key holds half of the rows; NULL keys and keys missing from the small side are kept.
+    big_rows = [(7, i) for i in range(500)] + [(k % 40, i) for k, i in zip(range(500), range(500, 1000))]
+    big_rows += [(None, 2000), (999, 2001)]
+    big = spark.createDataFrame(big_rows, "k bigint, v bigint")
+    small = spark.createDataFrame([(k, f"c{k}") for k in range(40)] + [(7, "again")], "k bigint, c string")
+    from subrev.operators.skew import split_hot_join
+
+    for how in ("left", "inner"):
+        got = sorted(map(str, split_hot_join(big, small, "k", how).select("k", "v", "c").collect()))
+        want = sorted(map(str, big.join(small, "k", how).select("k", "v", "c").collect()))
+        assert got == want
