@@ -249,7 +249,7 @@ def approx_paying_customers_by_month(spark: SparkSession, folder: str) -> DataFr
 
 def payment_amount_quantiles_by_plan(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
-    return payment_reports.payment_amount_quantiles_by_plan(m.stg_payments, m.stg_subscriptions)
+    return payment_reports.payment_amount_quantiles_by_plan(m.stg_payments, m.stg_subscriptions, m.raw.payments)
 
 
 def heavy_subscriptions_approx(spark: SparkSession, folder: str) -> DataFrame:

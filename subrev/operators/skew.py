@@ -36,16 +36,19 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, sample_rows: int
 
 
 def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
-                   share: float = HOT_SHARE) -> DataFrame:
+                   share: float = HOT_SHARE, key_source: DataFrame | None = None) -> DataFrame:
     """``big.join(small, key, how)`` with hot keys of ``big`` joined by broadcast.
 
     ``how`` is 'inner' or 'left'. The hot keys (at most 1 / share of them) are
     fixed as literals, so both parts see the same split even if a part is
-    recomputed. When the small side's rows for the hot keys are not provably
-    small, the plain join is returned and adaptive execution splits the skewed
-    partition instead.
+    recomputed. ``key_source`` is a cheaper upstream table with the same key
+    distribution (for example the raw table ``big`` was cleaned from) to sample
+    instead of ``big``. When the small side's rows for the hot keys are not
+    provably small, the plain join is returned and adaptive execution splits
+    the skewed partition instead.
     """
-    keys = [r[0] for r in hot_keys(big, key, share).collect()]
+    source = key_source if key_source is not None else big
+    keys = [r[0] for r in hot_keys(source.select(key), key, share).collect()]
     if not keys:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(keys)

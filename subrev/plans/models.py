@@ -79,4 +79,4 @@ class Models:
 
     @cached_property
     def fct_payments(self) -> DataFrame:
-        return marts.fct_payments(self.stg_payments, self.stg_subscriptions)
+        return marts.fct_payments(self.stg_payments, self.stg_subscriptions, self.raw.payments)

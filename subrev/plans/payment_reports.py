@@ -201,14 +201,16 @@ def approx_paying_customers_by_month(payments: DataFrame, subs: DataFrame, rsd:
 PERCENTILE_ACCURACY = 10_000
 
 
-def payment_amount_quantiles_by_plan(payments: DataFrame, subs: DataFrame) -> DataFrame:
+def payment_amount_quantiles_by_plan(payments: DataFrame, subs: DataFrame,
+                                     raw_payments: DataFrame | None = None) -> DataFrame:
     """Approximate median and 95th percentile of succeeded amounts per plan.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so a plan holding
     most charges is summarized in parallel before the final merge.
     """
     paid = payments.filter((F.col("status") == "succeeded") & F.col("amount").isNotNull())
-    with_plan = split_hot_join(paid, plan_of_subscription(subs), "subscription_id", "left")
+    with_plan = split_hot_join(paid, plan_of_subscription(subs), "subscription_id", "left",
+                               key_source=raw_payments)
     q = F.percentile_approx("amount", [0.5, 0.95], PERCENTILE_ACCURACY)
     return with_plan.groupBy("plan_id").agg(F.count(F.lit(1)).alias("n_payments"), q.alias("_q")).select(
         "plan_id", "n_payments", F.col("_q")[0].cast("decimal(10,2)").alias("median"),
