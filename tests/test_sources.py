@@ -100,3 +100,21 @@ def test_warehouse_build_twice_gives_same_tables(spark):
     assert len(first) == 13
     assert all(r.rows_equal for r in warehouse.verify_marts(raw, target).collect())
     assert os.path.isdir(f"{target}/quality_report")
+
+
+def test_marts_from_csv_loaded_text_equal_marts_from_typed_tables(spark):
+    from subrev.plans.models import Models
+    from subrev.sources.tables import RAW_TABLES, RawTables
+
+    raw = golden(spark)
+    base = fresh()
+    for name in RAW_TABLES:
+        csv.csv_export(raw.table(name), f"{base}/csv/{name}")
+    csv.load_raw(spark, f"{base}/csv", "raw_text_test", f"{base}/db")
+    text = RawTables.of(spark, **{name: spark.table(f"raw_text_test.{name}") for name in RAW_TABLES})
+    typed, loaded = Models(raw), Models(text)
+    for mart in ("dim_plans", "dim_customers", "fct_mrr_by_month", "fct_churn", "fct_payments"):
+        a = getattr(typed, mart)
+        b = getattr(loaded, mart)
+        assert a.dtypes == b.dtypes, mart
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), mart
