@@ -30,3 +30,24 @@ def rank_descending(df: DataFrame, value: str, partitions: int | None = None) ->
     return joined.select(
         *df.columns, (F.col("_off_n") + F.col("_local_pos")).alias("position"),
         (F.col("_off_s") + F.col("_local_sum")).alias("running_total"))
+
+
+def max_before(df: DataFrame, order: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the maximum of ``value`` over rows whose ``order`` is strictly smaller.
+
+    Rows are first reduced to one per distinct ``order`` value, then
+    range-partitioned on it; each partition takes an exclusive running maximum
+    and adds the maximum of all earlier partitions (one row per partition).
+    The result is joined back to every row of ``df`` on ``order``.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    points = df.groupBy(order).agg(F.max(value).alias("_m"))
+    ordered = points.repartitionByRange(n, F.col(order)).withColumn("_pid", F.spark_partition_id())
+    local_w = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ordered.select(order, "_pid", "_m", F.max("_m").over(local_w).alias("_local"))
+    per_part = local.groupBy("_pid").agg(F.max("_m").alias("_pm"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_pid", F.max("_pm").over(earlier).alias("_off"))
+    prefix = local.join(F.broadcast(offsets), "_pid").select(order, F.greatest("_local", "_off").alias(out))
+    return df.join(prefix, order, "left")

@@ -3,13 +3,14 @@ the late-arrival audit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subrev.functions import month_start
-from subrev.operators.dedup import ordering_key
+from subrev.operators.ranking import max_before
 from subrev.plans import intermediate, marts, staging
 from subrev.sources.publish import publish, read_current
+from subrev.sources.upsert import LatestVersionTable
 from subrev.streaming.feeds import read_batches, write_batch
 
 
@@ -41,21 +42,25 @@ def mrr_bridge_stream(events: DataFrame, subs: DataFrame, plans: DataFrame, targ
 def payments_stream_dedup(payments: DataFrame, target: str, checkpoint: str) -> None:
     """Keep one row per payment id from the charge feed, the latest version winning.
 
-    The winner is the minimum of an ordering struct, which is order-independent,
-    so versions may arrive in any order; the streaming state holds the current
-    winner per id and each micro-batch publishes the table.
+    The stream itself holds no state: each micro-batch is cleaned and merged
+    into a latest-version table under its batch id. The merge keeps, per id,
+    the first version under the staging order, which does not depend on
+    arrival order, and a replayed batch finds its commit and changes nothing.
+    Only the batch is written; deltas are folded into a base now and then.
     """
-    cleaned = staging.clean_payments(payments)
-    cols = cleaned.columns
-    best = F.min(F.struct(*ordering_key(cleaned, staging.PAYMENT_VERSION_ORDER),
-                          F.struct(*[F.col(c) for c in cols]).alias("row")))
-    latest = cleaned.groupBy("payment_id").agg(best.alias("_best"))
+    table = LatestVersionTable(payments.sparkSession, target, ["payment_id"], staging.PAYMENT_VERSION_ORDER)
 
-    def publish_table(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.select(*[F.col(f"_best.row.{c}").alias(c) for c in cols]), target, f"{batch_id:012d}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(staging.clean_payments(batch), f"{batch_id:012d}")
 
-    _run(latest.writeStream.outputMode("complete").foreachBatch(publish_table)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    _run(payments.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    table.compact()
+
+
+def read_latest_payments(spark, target: str) -> DataFrame:
+    """The deduplicated payments table kept by ``payments_stream_dedup``."""
+    return LatestVersionTable(spark, target, ["payment_id"], staging.PAYMENT_VERSION_ORDER).read()
 
 
 def customer_state_stream(events: DataFrame, subs: DataFrame, plans: DataFrame, target: str,
@@ -101,10 +106,7 @@ def late_event_watermark_audit(events: DataFrame, target: str, checkpoint: str,
         spark = batch.sparkSession
         prior = read_batches(spark, f"{target}/state", _STATE, before=batch_id).agg(
             F.max("max_event_date").alias("m")).first()["m"]
-        instants = batch.groupBy("loaded_at").agg(F.max("event_date").alias("m"))
-        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        seen = instants.select("loaded_at", F.max("m").over(earlier).alias("seen"))
-        rows = batch.join(seen, "loaded_at")
+        rows = max_before(batch, "loaded_at", "event_date", "seen")
         latest = F.greatest(F.col("seen"), F.lit(prior).cast("date"))
         behind = F.col("event_date") < F.date_sub(latest, delay_days)
         counts = rows.groupBy(month_start("event_date").alias("event_month")).agg(

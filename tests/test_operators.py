@@ -122,3 +122,14 @@ def test_split_hot_join_equals_plain_join(spark):
         got = sorted(map(str, split_hot_join(big, small, "k", how).select("k", "v", "c").collect()))
         want = sorted(map(str, big.join(small, "k", how).select("k", "v", "c").collect()))
         assert got == want
+
+
+def test_max_before_is_strictly_earlier(spark):
+    from subrev.operators.ranking import max_before
+
+    rnd = random.Random(5)
+    rows = [(rnd.randint(0, 60), rnd.randint(0, 1000)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "t bigint, v bigint")
+    got = sorted((r.t, r.v, r.seen) for r in max_before(df, "t", "v", "seen", partitions=5).collect())
+    want = sorted((t, v, max((v2 for t2, v2 in rows if t2 < t), default=None)) for t, v in rows)
+    assert got == want
