@@ -51,5 +51,11 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str,
     the result is deterministic; exact copies collapse to one row.
     """
     cols = df.columns
-    best = F.min(F.struct(*ordering_key(df, order), F.struct(*[F.col(c) for c in cols]).alias("row")))
+    row = F.struct(*[F.col(c) for c in cols]).alias("row")
+    if order and all(desc for _, desc in order):
+        # All descending: the maximum of the raw values, where NULL is smallest
+        # and so comes last; works for any orderable type, text included.
+        best = F.max(F.struct(*[F.col(n).alias(f"v{i}") for i, (n, _) in enumerate(order)], row))
+    else:
+        best = F.min(F.struct(*ordering_key(df, order), row))
     return df.groupBy(*keys).agg(best.alias("_best")).select(*[F.col(f"_best.row.{c}").alias(c) for c in cols])

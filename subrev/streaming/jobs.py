@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subrev.functions import month_start
+from subrev.operators.dedup import first_per_key
 from subrev.operators.ranking import max_before
 from subrev.plans import intermediate, marts, staging
 from subrev.sources.publish import publish, read_current
@@ -63,27 +64,42 @@ def read_latest_payments(spark, target: str) -> DataFrame:
     return LatestVersionTable(spark, target, ["payment_id"], staging.PAYMENT_VERSION_ORDER).read()
 
 
+# Order of a customer's movements, latest first; the first one is the current state.
+STATE_ORDER = (("event_date", True), ("event_id", True), ("new_plan_id", True), ("new_mrr", True),
+               ("movement_type", True))
+_STATE_COLUMNS = ("customer_id", "event_date", "event_id", "new_plan_id", "new_mrr", "movement_type")
+
+
 def customer_state_stream(events: DataFrame, subs: DataFrame, plans: DataFrame, target: str,
                           checkpoint: str) -> None:
     """Each customer's current plan and MRR from the event feed.
 
     The current state is the movement with the latest event date (then the
-    larger event id), kept as a streaming maximum per customer, so a late event
-    older than the current state never replaces it.
+    larger event id). Each micro-batch's movements are reduced to one per
+    customer and merged under the batch id into a latest-version table keyed by
+    customer, so a late event older than the current state never replaces it,
+    arrival order does not matter, and a replayed batch changes nothing. The
+    stream keeps no state of its own.
     """
+    table = LatestVersionTable(events.sparkSession, target, ["customer_id"], STATE_ORDER)
     movements = intermediate.int_mrr_movements(staging.stg_subscription_events(events), subs, plans)
-    moves = movements.filter(F.col("movement_type") != "other")
-    latest = moves.groupBy("customer_id").agg(F.max(F.struct(
-        "event_date", "event_id", "new_plan_id", "new_mrr", "movement_type")).alias("s"))
+    moves = movements.filter(F.col("movement_type") != "other").select(*_STATE_COLUMNS)
 
-    def publish_state(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.select(
-            "customer_id", F.col("s.new_plan_id").alias("current_plan_id"), F.col("s.new_mrr").alias("current_mrr"),
-            (F.col("s.movement_type") != "churn").alias("is_active"), F.col("s.event_date").alias("last_event_date"),
-            F.col("s.event_id").alias("last_event_id")), target, f"{batch_id:012d}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(first_per_key(batch, ["customer_id"], STATE_ORDER), f"{batch_id:012d}")
 
-    _run(latest.writeStream.outputMode("complete").foreachBatch(publish_state)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    _run(moves.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    table.compact()
+
+
+def read_customer_state(spark, target: str) -> DataFrame:
+    """Current state per customer kept by ``customer_state_stream``."""
+    latest = LatestVersionTable(spark, target, ["customer_id"], STATE_ORDER).read()
+    return latest.select(
+        "customer_id", F.col("new_plan_id").alias("current_plan_id"), F.col("new_mrr").alias("current_mrr"),
+        (F.col("movement_type") != "churn").alias("is_active"), F.col("event_date").alias("last_event_date"),
+        F.col("event_id").alias("last_event_id"))
 
 
 # Event-time watermark delay of the late-arrival audit.

@@ -133,3 +133,10 @@ def test_max_before_is_strictly_earlier(spark):
     got = sorted((r.t, r.v, r.seen) for r in max_before(df, "t", "v", "seen", partitions=5).collect())
     want = sorted((t, v, max((v2 for t2, v2 in rows if t2 < t), default=None)) for t, v in rows)
     assert got == want
+
+
+def test_first_per_key_all_descending_puts_nulls_last(spark):
+    rows = [(1, "b", 2), (1, None, 9), (1, "b", 3), (2, None, 1), (2, "a", 0)]
+    df = spark.createDataFrame(rows, "k bigint, s string, n bigint")
+    got = sorted(tuple(r) for r in first_per_key(df, ["k"], [("s", True), ("n", True)]).collect())
+    assert got == [(1, "b", 3), (2, "a", 0)]
