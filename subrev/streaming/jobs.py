@@ -12,7 +12,7 @@ from subrev.operators.ranking import max_before
 from subrev.plans import intermediate, marts, staging
 from subrev.sources.publish import publish, read_current
 from subrev.sources.upsert import LatestVersionTable
-from subrev.streaming.feeds import read_batches, write_batch
+from subrev.streaming.feeds import committed_batches, read_batches, write_batch
 
 
 def _run(query) -> None:
@@ -104,7 +104,6 @@ def read_customer_state(spark, target: str) -> DataFrame:
 
 # Event-time watermark delay of the late-arrival audit.
 WATERMARK_DELAY_DAYS = 7
-_STATE = "batch_id bigint, max_event_date date"
 _COUNTS = "event_month date, events bigint, behind bigint"
 
 
@@ -120,8 +119,9 @@ def late_event_watermark_audit(events: DataFrame, target: str, checkpoint: str,
     """
     def audit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = read_batches(spark, f"{target}/state", _STATE, before=batch_id).agg(
-            F.max("max_event_date").alias("m")).first()["m"]
+        # Each batch's state already folds in all earlier ones, so the latest suffices.
+        earlier_states = [p for b, p in committed_batches(spark, f"{target}/state") if b < batch_id]
+        prior = spark.read.parquet(earlier_states[-1]).first()["max_event_date"] if earlier_states else None
         rows = max_before(batch, "loaded_at", "event_date", "seen")
         latest = F.greatest(F.col("seen"), F.lit(prior).cast("date"))
         behind = F.col("event_date") < F.date_sub(latest, delay_days)
