@@ -43,10 +43,13 @@ def month_series(first: dt.date, last: dt.date, spark) -> DataFrame:
         F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
 
 
-def mrr_point_in_time(periods: DataFrame) -> DataFrame:
-    """Periods in force and their MRR at every month end of the history, gaps included."""
+def mrr_point_in_time(periods: DataFrame, months: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Periods in force and their MRR at every month end of the history, gaps included.
+
+    ``months`` is the (first, last) month when the caller already knows it.
+    """
     periods = dated_periods(periods)
-    lo, hi = history_range(periods)
+    lo, hi = months or history_range(periods)
     if lo is None:
         return periods.sparkSession.createDataFrame([], "month date, active_subscriptions bigint, mrr decimal(38,2)")
     deltas = inforce.month_deltas(periods, [], {"mrr": F.col("mrr")})
@@ -101,8 +104,8 @@ def plan_mix_by_month(periods: DataFrame, plans: DataFrame) -> DataFrame:
 
 def arpu_by_month(periods: DataFrame) -> DataFrame:
     """MRR per paying customer (a period with MRR above 0 in force) at each month end."""
-    pit = mrr_point_in_time(periods)
     lo, hi = history_range(periods)
+    pit = mrr_point_in_time(periods, (lo, hi))
     if lo is None:
         return pit.select("month", F.lit(0).cast("bigint").alias("paying_customers"), "mrr",
                           F.lit(None).cast("double").alias("arpu"))
@@ -115,8 +118,8 @@ def arpu_by_month(periods: DataFrame) -> DataFrame:
 
 def logo_churn_rate(periods: DataFrame, movements: DataFrame) -> DataFrame:
     """Customers cancelling in a month over customers holding a period at its start."""
-    pit = mrr_point_in_time(periods)
     lo, hi = history_range(periods)
+    pit = mrr_point_in_time(periods, (lo, hi))
     if lo is None:
         return pit.select(F.col("month"), F.lit(0).cast("bigint").alias("customers_at_start"),
                           F.lit(0).cast("bigint").alias("churned_customers"),
