@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -136,14 +137,21 @@ def churn_propensity(periods: DataFrame, movements: DataFrame, payments: DataFra
     fitted on earlier quarter-end cutoffs whose outcome window closed by the
     cutoff, using only rows dated on or before each training cutoff.
     """
-    train = None
-    for c in training_cutoffs(cutoff, horizon_days):
-        feats = churn_features(periods, movements, payments, plans, customers, c)
-        labelled = feats.join(churn_labels(movements, c, horizon_days), "customer_id", "left").fillna(0.0, ["label"])
-        train = labelled if train is None else train.unionByName(labelled)
-    assembler = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    model = Pipeline(stages=[assembler, scaler, LogisticRegression(maxIter=50, regParam=0.001)]).fit(train)
+    # The inputs are read once per training cutoff; keep them for the duration of the fit.
+    kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (periods, movements, payments)]
+    try:
+        train = None
+        for c in training_cutoffs(cutoff, horizon_days):
+            feats = churn_features(periods, movements, payments, plans, customers, c)
+            labels = churn_labels(movements, c, horizon_days)
+            labelled = feats.join(labels, "customer_id", "left").fillna(0.0, ["label"])
+            train = labelled if train is None else train.unionByName(labelled)
+        assembler = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="raw_features")
+        scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
+        model = Pipeline(stages=[assembler, scaler, LogisticRegression(maxIter=50, regParam=0.001)]).fit(train)
+    finally:
+        for df in kept:
+            df.unpersist()
     scoring = churn_features(periods, movements, payments, plans, customers, cutoff)
     scored = model.transform(scoring)
     return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_score"))
