@@ -140,3 +140,28 @@ def test_first_per_key_all_descending_puts_nulls_last(spark):
     df = spark.createDataFrame(rows, "k bigint, s string, n bigint")
     got = sorted(tuple(r) for r in first_per_key(df, ["k"], [("s", True), ("n", True)]).collect())
     assert got == [(1, "b", 3), (2, "a", 0)]
+
+
+def test_overlapping_periods_against_all_pairs(spark):
+    rnd = random.Random(13)
+    rows = []
+    for i in range(150):
+        start = dt.date(2023, 1, 1) + dt.timedelta(days=rnd.randint(0, 500))
+        end = None if rnd.random() < 0.2 else start + dt.timedelta(days=rnd.randint(0, 120))
+        rows.append((i, rnd.randint(1, 12), 1, start, end, "active"))
+    rows.append((900, 1, 1, d("2023-05-01"), d("2023-06-01"), "superseded"))
+    rows.append((901, 1, 1, d("2023-06-01"), None, "active"))  # touches 900, does not overlap it
+    subs = spark.createDataFrame(rows, "subscription_id bigint, customer_id bigint, plan_id bigint, "
+                                       "start_date date, end_date date, status string")
+    got = {(r.customer_id, r.subscription_id_a, r.subscription_id_b): r.overlap_days
+           for r in lifecycle.overlapping_periods_check(subs).collect()}
+    far = dt.date(2099, 12, 31)
+    want = {}
+    for a in rows:
+        for b in rows:
+            if a[1] == b[1] and a[0] < b[0]:
+                days = (min(a[4] or far, b[4] or far) - max(a[3], b[3])).days
+                if days > 0:
+                    want[(a[1], a[0], b[0])] = days
+    assert got == want
+    assert (1, 900, 901) not in got
