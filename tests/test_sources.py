@@ -118,3 +118,20 @@ def test_marts_from_csv_loaded_text_equal_marts_from_typed_tables(spark):
         b = getattr(loaded, mart)
         assert a.dtypes == b.dtypes, mart
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), mart
+
+
+def test_quarantine_splits_every_raw_row_once(spark):
+    from subrev.plans import quality
+    from subrev.sources.tables import RawTables
+    from tests.conftest import sf_dir
+
+    raw = RawTables.parquet(spark, sf_dir("odd"))
+    target = fresh()
+    counts = {(r.table_name, r.reason): r.failed_rows for r in quality.staging_quarantine(raw, target).collect()}
+    for table in ("subscriptions", "subscription_events", "payments"):
+        accepted = spark.read.parquet(f"{target}/accepted/{table}")
+        rejected = spark.read.parquet(f"{target}/quarantine/{table}")
+        assert accepted.count() + rejected.count() == raw.table(table).count()
+        assert rejected.filter(F.size("reasons") == 0).count() == 0
+        per_reason = rejected.select(F.explode("reasons").alias("r")).groupBy("r").count().collect()
+        assert {(table, r["r"]): r["count"] for r in per_reason} == {k: v for k, v in counts.items() if k[0] == table}
