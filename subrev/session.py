@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -42,36 +43,28 @@ def build_session(master: str | None = None, app_name: str = "subrev",
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder of the session.
 
-    On a cluster this is the shared ``spark.checkpoint.dir``. Only when the
-    session names none (a local run or a test) is a private folder created.
+    On a cluster this is the shared ``spark.checkpoint.dir``. Only a ``local``
+    master, where every task sees the same disk, may go without: it gets a
+    private folder. A cluster session without the setting is an error.
     """
-    base = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    base = context.getCheckpointDir()
     if base:
         return base
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="subrev-")
-    spark.sparkContext.setCheckpointDir(base)
-    return spark.sparkContext.getCheckpointDir() or base
+    context.setCheckpointDir(base)
+    return context.getCheckpointDir() or base
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for lineage cuts, stream progress and published tables.
-
-    It lives under the cluster's shared ``spark.checkpoint.dir``. Only when the
-    session names none (a local run or a test) is a private folder created and
-    set as the checkpoint directory.
-    """
-    base = ensure_checkpoint_dir(spark)
-    path = _fresh(base.rstrip("/") + "/" + name)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if ":" not in local.split("/")[0]:
-        os.makedirs(local, exist_ok=True)
-    return path
-
-
-def _fresh(path: str) -> str:
-    """Append a unique suffix so a run never writes into another run's folder."""
-    import uuid
-
-    return f"{path}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the checkpoint folder, for lineage cuts, stream
+    progress and published tables. It is made through Hadoop's file system, so
+    it works on any store that Spark can write."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    return path.toString()
