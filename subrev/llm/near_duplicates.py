@@ -20,12 +20,13 @@ different texts is either found or joins two texts that are already connected.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subrev.llm.components import connected_components
@@ -33,9 +34,11 @@ from subrev.llm.shingles import shingle_sets
 from subrev.session import work_dir
 
 SIMILARITY = 80  # percent
+MARGIN = 10  # linked sets share at least size / MARGIN of their first shingles
 SETS_PER_GROUP = 32
 SETS_PER_BLOCK = 2048
-SHINGLES_PER_BLOCK = 1_000_000
+SHINGLES_PER_BLOCK = 400_000
+ROWS_AT_ONCE = 1000
 
 
 def _least_overlap(n):
@@ -45,7 +48,7 @@ def _least_overlap(n):
 
 def _margin(n):
     """How many of the first shingles linked sets share at least, for the smaller of both."""
-    return np.maximum(n // 10, 1)
+    return np.maximum(n // MARGIN, 1)
 
 
 def first_shingles(shingles: np.ndarray) -> np.ndarray:
@@ -63,7 +66,7 @@ def class_of(shingles: np.ndarray) -> int:
 def _shingled(docs: DataFrame) -> DataFrame:
     """Set size, a hash that stands for the set, and the first shingles of each text."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, b.num_rows, ROWS_AT_ONCE)):
             sizes, classes, firsts = [], [], []
             for own in shingle_sets([t or b"" for t in batch.column(1).to_pylist()]):
                 sizes.append(len(own))
@@ -136,7 +139,7 @@ def _link_block(block: pd.DataFrame) -> pd.DataFrame:
     right = [len(s) > 0 and class_of(s) == c for s, c in zip(sets, block["class"], strict=True)]
     keep = np.flatnonzero(np.array(right, bool) & ~block["class"].where(right).duplicated().to_numpy())
     sets, classes = [sets[i] for i in keep], block["class"].to_numpy()[keep]
-    side = (block["block"] != block["block"].min()).to_numpy().astype(int)[keep]
+    side = block["side"].to_numpy()[keep]
     links = link_sets(sets, side) if len(sets) > 1 else []
     return pd.DataFrame([(classes[a], classes[b]) for a, b in links], columns=["a", "b"]).astype("int64")
 
@@ -170,7 +173,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     shared = spark.read.parquet(f"{folder}/shared")
 
     # A partner has at least SIMILARITY percent of the size, and shares its own margin.
-    needed = F.greatest(F.floor(F.floor(F.first("n") * SIMILARITY / 100) / 10), F.lit(1))
+    needed = F.greatest(F.floor(F.floor(F.first("n") * SIMILARITY / 100) / MARGIN), F.lit(1))
     candidates = shared.groupBy("class").agg(F.count_distinct("shingle").alias("held"), needed.alias("needed")).where(
         "held >= needed").select("class")
     kept = shared.join(candidates, "class").select("class", "shingle")
@@ -178,21 +181,37 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     partitions = connected_components(kept.join(least, "shingle").select(
         F.col("class").alias("a"), F.col("least").alias("b")).distinct())
 
-    # Partitions of more than one block are compared block against block.
-    blocks = partitions.join(classes, partitions["node"] == classes["class"]).groupBy("component").agg(F.ceil(F.greatest(
-        F.count("*") / SETS_PER_BLOCK, F.sum("n") / SHINGLES_PER_BLOCK)).cast("int").alias("blocks"))
-    placed = (
-        partitions.join(blocks, "component").withColumnRenamed("node", "class")
-        .withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
-        .join(classes.select("class", "doc_id"), "class")
-    )
-    compared = (
-        bodies.join(placed, "doc_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("class", "body", "block", "component", F.least("block", "other").alias("i"),
-                F.greatest("block", "other").alias("j"))
-    )
-    links = compared.groupBy("component", "i", "j").applyInPandas(_link_block, "a bigint, b bigint")
+    # Partitions of more than one block are cut by size, since linked sets differ by a
+    # quarter at most: a band of sizes meets itself and the next one, block against block.
+    sized = partitions.withColumnRenamed("node", "class").join(classes, "class")
+    fill = F.greatest(F.count("*") / SETS_PER_BLOCK, F.sum("n") / SHINGLES_PER_BLOCK)
+    large = sized.groupBy("component").agg((fill > 1).alias("large"))
+    banded = sized.join(large, "component").withColumn(
+        "band", F.when(F.col("large"), F.floor(F.ln("n") / math.log(1.26))).otherwise(0).cast("int"))
+    in_order = Window.partitionBy("component").orderBy("band")
+    blocks = banded.groupBy("component", "band").agg(F.ceil(fill).cast("int").alias("blocks"))
+    blocks = blocks.select(
+        "*", F.when(F.lag("band").over(in_order) == F.col("band") - 1, F.lag("blocks").over(in_order)).alias("lower"),
+        F.when(F.lead("band").over(in_order) == F.col("band") + 1, F.lead("blocks").over(in_order)).alias("upper"))
+    placed = banded.join(blocks, ["component", "band"]).withColumn(
+        "block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+
+    def pairs(count: str, pair) -> Column:
+        numbers = F.when(F.col(count) > 0, F.sequence(F.lit(0), F.col(count) - 1))
+        return F.coalesce(F.transform(numbers, pair), F.array().cast(
+            "array<struct<band: int, i: int, step: int, j: int, side: int>>"))
+
+    def pair(band, i, step, j, side):
+        return F.struct(band.alias("band"), i.alias("i"), F.lit(step).alias("step"), j.alias("j"), side.alias("side"))
+
+    band, block = F.col("band"), F.col("block")
+    meets = F.concat(
+        pairs("blocks", lambda o: pair(band, F.least(o, block), 0, F.greatest(o, block), (o < block).cast("int"))),
+        pairs("upper", lambda o: pair(band, block, 1, o, F.lit(0))),
+        pairs("lower", lambda o: pair(band - 1, o, 1, block, F.lit(1))))
+    compared = bodies.join(placed.select("doc_id", "class", "component", F.explode(meets).alias("meet")), "doc_id").select(
+        "class", "body", "component", "meet.*")
+    links = compared.groupBy("component", "band", "i", "step", "j").applyInPandas(_link_block, "a bigint, b bigint")
     joined = connected_components(links)
     named = classes.join(joined.withColumnRenamed("node", "class"), "class")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("least_id"))

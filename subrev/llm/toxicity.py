@@ -92,7 +92,7 @@ def word_beginnings(text: str, lengths: tuple[int, ...] = (4, 5, 6, 7, 9, 12)) -
     return {w[:n] for n in lengths for w in words if len(w) > n} | {w for w in words if 3 <= len(w) <= 16}
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_candidates: int = 20_000,
+def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_candidates: int = 20_000,
                   min_support: int = 3, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> Lexicon:
     """Learn from at most ``max_rows`` labelled documents, chosen by the hash of their id.
 
@@ -114,13 +114,14 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, ma
         return Lexicon({}, (-4.0, 0.0, 0.0))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = Counter(), Counter()
         for batch in batches:
-            for words, is_toxic in zip(batch["text"], batch["toxic"], strict=True):
-                seen[is_toxic].update(word_beginnings(words))
-        yield pd.DataFrame([(t, seen[1][t], n) for t, n in seen[0].items()] +
-                           [(t, n, 0) for t, n in seen[1].items() if t not in seen[0]],
-                           columns=["term", "toxic", "clean"])
+            for low in range(0, len(batch), 500):  # counts of a few documents at a time
+                part, seen = batch.iloc[low:low + 500], (Counter(), Counter())
+                for words, is_toxic in zip(part["text"], part["toxic"], strict=True):
+                    seen[is_toxic].update(word_beginnings(words))
+                terms = list(seen[0].keys() | seen[1].keys())
+                yield pd.DataFrame({"term": terms, "toxic": [seen[1][t] for t in terms],
+                                    "clean": [seen[0][t] for t in terms]})
 
     n_toxic, n_clean = F.sum("toxic"), F.sum("clean")
     odds = F.ln((n_toxic + 0.5) / (toxic + 1)) - F.ln((n_clean + 0.5) / (clean + 1))
