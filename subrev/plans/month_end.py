@@ -55,8 +55,10 @@ def mrr_point_in_time(periods: DataFrame, months: tuple[dt.date, dt.date] | None
     deltas = inforce.month_deltas(periods, [], {"mrr": F.col("mrr")})
     segs = inforce.segments(deltas, [], ["mrr"])
     out = inforce.expand_months(segs, lo, hi, keep_empty=True)
-    return out.select("month", F.col(COUNT).cast("bigint").alias("active_subscriptions"),
-                      F.coalesce(money("mrr"), zero_money()).alias("mrr"))
+    # The segments begin with the first change at a month end; earlier months hold nothing.
+    return month_series(lo, hi, periods.sparkSession).join(out, "month", "left").select(
+        "month", F.coalesce(F.col(COUNT), F.lit(0)).cast("bigint").alias("active_subscriptions"),
+        F.coalesce(money("mrr"), zero_money()).alias("mrr"))
 
 
 def customer_monthly_mrr(periods: DataFrame, first: dt.date = FIRST_MONTH,
