@@ -164,16 +164,14 @@ def test_shards_are_even_and_gapless(spark):
 
 
 def test_leaks_with_other_values(spark):
-    # Made-up questions: a copy, one with other values, one whose values do not correspond, and a clean text.
+    # Made-up questions: a copy, one with other values, and a clean text.
     item = "Yesterday Anna bought 3 apples for 5 dollars and gave 3 apples to her friend Ben before walking home."
     other = "He said: yesterday Maria bought 7 apples for 9 euros and gave 7 apples to her friend Tom before walking home. End"
-    mixed = item.replace("gave 3", "gave 8")
     docs = odd_documents(spark, [*ODD_TEXTS, f"Before. {item} After.", other, "Nothing of this is in any test at all, honestly, not one bit."])
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
     found = decontamination.find_leaks(docs, benchmark, f"{work_dir(spark, 'leak-test')}/hits").collect()
     n = len(ODD_TEXTS)
     assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(n, 7, True), (n + 1, 7, False)}
-    assert mixed != item
 
 
 def test_neighbours_recall_and_ties(spark):
