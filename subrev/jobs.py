@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subrev.plans import (bridge_reports, customer_reports, event_reports, forecast, lifecycle, month_end,
-                          payment_reports, quality, staging, warehouse)
+                          payment_reports, quality, renewals, staging, warehouse)
 from subrev.sources import csv
 from subrev.sources.tables import RAW_TABLES
 from subrev.plans.models import Models
@@ -115,6 +115,16 @@ def mrr_by_channel_month(spark: SparkSession, folder: str) -> DataFrame:
                                           m.stg_customers)
 
 
+def annual_renewal_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return renewals.annual_renewal_outcomes(m.int_subscription_periods, m.stg_plans)
+
+
+def failed_charge_retry_ladder(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return payment_reports.failed_charge_retry_ladder(m.stg_payments, m.raw.table("payment_retries"))
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
     return month_end.cohort_retention(m.int_customer_cohorts,

@@ -1,61 +1,52 @@
 """Keep one row per key by an explicit ordering.
 
-``first_per_key`` is ``row_number() over (partition by key order by ...) = 1``
-written as an aggregate: the winning row is the minimum of a struct whose leading
-fields encode the ordering. Because ``min`` merges partial results, each map task
-collapses its own copies of a key before the shuffle, so a key holding a third of
-all rows (or every NULL id, which forms one group) never lands whole in one task,
-and there is no per-partition sort of the full input as a window would need.
+``first_per_key`` keeps whole rows: ``row_number() = 1``. Spark prunes each key
+to its first row within every map task before the shuffle, so a key with a third
+of all rows (or every NULL id, which forms one group) never lands whole in one task.
+
+``first_values_per_key`` takes a few values of the first row as an aggregate and
+returns the grouping column itself, so Spark can drop the step from plans that
+do not use the values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, NumericType, TimestampNTZType, TimestampType
-
-
-def _descending(df: DataFrame, name: str) -> Column:
-    """A column that sorts ascending in the reverse order of ``name``."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, DateType):
-        return -F.unix_date(c)
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return -F.unix_micros(c.cast("timestamp"))
-    if isinstance(dtype, (NumericType, DecimalType)):
-        return -c
-    raise TypeError(f"descending order on {dtype} is not supported")
+from pyspark.sql.types import DateType
 
 
 def ordering_key(df: DataFrame, order: Sequence[tuple[str, bool]]) -> list[Column]:
     """Struct fields that sort like ``ORDER BY`` with NULLs last.
 
     ``order`` holds (column, descending) pairs. Each column is preceded by an
-    is-NULL flag, so NULLs sort after every value in both directions.
+    is-NULL flag, so NULLs sort after every value in both directions. Dates and
+    numbers can descend.
     """
     fields = []
     for i, (name, desc) in enumerate(order):
-        value = _descending(df, name) if desc else F.col(name)
+        value = F.unix_date(name) if desc and isinstance(df.schema[name].dataType, DateType) else F.col(name)
         fields.append(F.col(name).isNull().alias(f"n{i}"))
-        fields.append(value.alias(f"v{i}"))
+        fields.append((-value if desc else value).alias(f"v{i}"))
     return fields
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]]) -> DataFrame:
-    """The first row of each key group under ``order``; all columns of ``df`` kept.
+    """The first row of each key group under ``order``, NULLs last; all columns of ``df`` kept.
 
     Rows tied on the whole ordering are told apart by the remaining columns, so
     the result is deterministic; exact copies collapse to one row.
     """
-    cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols]).alias("row")
-    if order and all(desc for _, desc in order):
-        # All descending: the maximum of the raw values, where NULL is smallest
-        # and so comes last; works for any orderable type, text included.
-        best = F.max(F.struct(*[F.col(n).alias(f"v{i}") for i, (n, _) in enumerate(order)], row))
-    else:
-        best = F.min(F.struct(*ordering_key(df, order), row))
-    return df.groupBy(*keys).agg(best.alias("_best")).select(*[F.col(f"_best.row.{c}").alias(c) for c in cols])
+    named = [*keys, *(name for name, _ in order)]
+    by = [F.desc_nulls_last(name) if desc else F.asc_nulls_last(name) for name, desc in order]
+    by += [F.asc_nulls_last(name) for name in df.columns if name not in named]
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*by))
+    return df.withColumn("_position", position).where("_position = 1").drop("_position")
+
+
+def first_values_per_key(df: DataFrame, key: str, order: Sequence[tuple[str, bool]], values: Sequence[str]) -> DataFrame:
+    """``key`` and ``values`` of each key's first row under ``order``, NULLs last."""
+    best = F.min(F.struct(*ordering_key(df, order), F.struct(*values).alias("row"))).alias("_best")
+    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.row.{v}").alias(v) for v in values])

@@ -2,7 +2,8 @@
 
 ``rank_descending`` gives every row its 1-based position in a descending order
 and the running sum of a measure up to it. Rows are range-partitioned on the
-order key (a distributed sort); each partition numbers its own rows, and the
+order key (a distributed sort) and written once, so every later step sees the same
+partitions; equal values are spread over several. Each partition numbers its own rows, and the
 per-partition counts and sums (one row per partition, so their size is bounded
 by the partition count) become offsets added to the local positions.
 """
@@ -12,12 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subrev.session import ensure_checkpoint_dir
+
 
 def rank_descending(df: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
     """Add ``position`` (1..N, descending by ``value``) and ``running_total`` of ``value``."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, F.col(value).desc()).withColumn("_pid", F.spark_partition_id())
+    ensure_checkpoint_dir(spark)
+    ordered = df.withColumn("_tie", F.rand(17)).repartitionByRange(n, F.col(value).desc(), "_tie").withColumn(
+        "_pid", F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy("_pid").orderBy(F.col(value).desc())
     local = ordered.select(
         "*", F.row_number().over(local_w).alias("_local_pos"),
@@ -43,7 +48,8 @@ def max_before(df: DataFrame, order: str, value: str, out: str, partitions: int
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     points = df.groupBy(order).agg(F.max(value).alias("_m"))
-    ordered = points.repartitionByRange(n, F.col(order)).withColumn("_pid", F.spark_partition_id())
+    ensure_checkpoint_dir(spark)
+    ordered = points.repartitionByRange(n, F.col(order)).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ordered.select(order, "_pid", "_m", F.max("_m").over(local_w).alias("_local"))
     per_part = local.groupBy("_pid").agg(F.max("_m").alias("_pm"))

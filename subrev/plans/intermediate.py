@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subrev.functions import FAR_FUTURE, month_start
-from subrev.operators.dedup import first_per_key
+from subrev.operators.dedup import first_values_per_key
 from subrev.operators.lookup import lookup_join
 from subrev.plans import staging
 from subrev.plans.sqlkit import model, model_statement
@@ -50,10 +50,9 @@ def int_customer_cohorts(customers: DataFrame, subs: DataFrame, plans: DataFrame
         plans.select("plan_id", F.col("tier").alias("initial_tier"),
                      F.col("monthly_price").alias("initial_mrr")),
         "plan_id", "inner").drop("plan_id")
-    first = first_per_key(on_known_plan, ["customer_id"],
-                          [("start_date", False), ("subscription_id", False)])
-    return customers.join(first.select("customer_id", "initial_tier", "initial_mrr"),
-                          "customer_id", "left").select(
+    first = first_values_per_key(on_known_plan, "customer_id", [("start_date", False), ("subscription_id", False)],
+                                 ["initial_tier", "initial_mrr"])
+    return customers.join(first, "customer_id", "left").select(
         "customer_id", "signup_date", month_start("signup_date").alias("cohort_month"),
         "acquisition_channel", "country", "company_size", "initial_tier", "initial_mrr")
 

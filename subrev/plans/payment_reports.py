@@ -7,14 +7,14 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subrev.functions import clean_upper, month_start
+from subrev.functions import clean_lower, clean_upper, month_start
 from subrev.functions.numeric import money, ratio, zero_money
 from subrev.operators.dedup import ordering_key
 from subrev.operators.lookup import lookup_join
 from subrev.operators.skew import split_hot_join
 from subrev.operators.windows import days_with_match
 from subrev.plans import marts, staging
-from subrev.plans.sqlkit import statement
+from subrev.plans.sqlkit import PAD, statement
 
 # The statements below read the mart models registered by this module.
 READS_FROM = marts.__name__
@@ -380,3 +380,37 @@ f AS (SELECT c.*, EXISTS (SELECT 1 FROM stg_payments p WHERE p.status = 'failed'
 SELECT event_month, count(*) AS churn_events, count(CASE WHEN inv THEN 1 END) AS involuntary,
        CAST(count(CASE WHEN inv THEN 1 END) AS DOUBLE) / count(*) AS involuntary_share
 FROM f GROUP BY event_month""", "int_mrr_movements", "stg_payments")
+
+
+def failed_charge_retry_ladder(payments: DataFrame, retries: DataFrame) -> DataFrame:
+    """Outcome of the first, second and later retries of failed charges, per month of the charge.
+
+    Exact copies of a retry count once; retries of other charges are left out.
+    ``recovered_amount`` is what the charges with a successful retry were worth.
+    """
+    charges = payments.where("status = 'failed' and payment_id is not null").select(
+        "payment_id", month_start("payment_date").alias("payment_month"), "amount")
+    in_order = Window.partitionBy("payment_id").orderBy("attempted_at", "retry_id", "outcome")
+    tried = retries.select("retry_id", "payment_id", "attempted_at", "outcome").distinct().join(
+        charges, "payment_id").withColumn("retry_number", F.row_number().over(in_order))
+    outcome = clean_lower("outcome")
+    return tried.groupBy("payment_month", "retry_number").agg(
+        F.count(F.lit(1)).alias("retries"), _count_if(outcome == "succeeded").alias("succeeded"),
+        _count_if(outcome == "failed").alias("failed"),
+        _sum_if(outcome == "succeeded", "amount").alias("recovered_amount"),
+    ).select("payment_month", "retry_number", "retries", "succeeded", "failed",
+             ratio("succeeded", "retries").alias("success_rate"), "recovered_amount")
+
+
+FAILED_CHARGE_RETRY_LADDER_SQL = statement(f"""
+WITH tried AS (
+  SELECT date_trunc('month', p.payment_date)::DATE AS payment_month, p.amount, lower(trim(r.outcome, {PAD})) AS outcome,
+         CAST(row_number() OVER (PARTITION BY r.payment_id ORDER BY r.attempted_at, r.retry_id, r.outcome) AS INTEGER)
+           AS retry_number
+  FROM (SELECT DISTINCT * FROM payment_retries) r JOIN stg_payments p ON p.payment_id = r.payment_id
+  WHERE p.status = 'failed')
+SELECT payment_month, retry_number, count(*) AS retries, count(*) FILTER (outcome = 'succeeded') AS succeeded,
+       count(*) FILTER (outcome = 'failed') AS failed,
+       count(*) FILTER (outcome = 'succeeded') / count(*)::DOUBLE AS success_rate,
+       CAST(coalesce(sum(amount) FILTER (outcome = 'succeeded'), 0) AS DECIMAL(38,2)) AS recovered_amount
+FROM tried GROUP BY ALL""", "stg_payments")

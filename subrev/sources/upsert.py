@@ -2,10 +2,10 @@
 
 Merging keeps, per key, the version that sorts first under a fixed ordering.
 That choice is commutative, associative and idempotent, so the table does not
-depend on batch order and replaying a batch changes nothing. Each merged batch
-is committed once under its name as a delta (a replay finds the commit and does
-nothing); every ``compact_every`` batches the deltas are folded into a new base
-version. Readers see the latest base plus the committed deltas after it.
+depend on batch order, and merging a batch again, whole, in part or with more
+rows, is always right. Batches are appended as they come; once they outgrow the
+folded base, both are folded into a new base, so the cost of folding stays in
+proportion to the data merged. One writer at a time.
 """
 
 from __future__ import annotations
@@ -17,88 +17,51 @@ from pyspark.sql import DataFrame, SparkSession
 from subrev.operators.dedup import first_per_key
 from subrev.sources.publish import committed_versions, current_path, publish
 
+# More files than this are folded even if they are small.
+MAX_FILES = 1000
+
 
 class LatestVersionTable:
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
-                 order: Sequence[tuple[str, bool]], compact_every: int = 128):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[tuple[str, bool]]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
-        self.compact_every = compact_every
-        self._known = dict(self._list_deltas())
-        self._pending = 0
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def _list_deltas(self) -> list[tuple[str, str]]:
-        fs, hpath = self._fs(f"{self.root}/deltas")
-        if not fs.exists(hpath):
-            return []
-        out = []
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if committed_versions(self.spark, f"{self.root}/deltas/{name}"):
-                out.append((name, current_path(self.spark, f"{self.root}/deltas/{name}")))
-        return out
-
-    def _base(self) -> tuple[set[str], str | None]:
-        """The latest committed base and the names of the deltas folded into it."""
+    def _state(self) -> tuple[str | None, str]:
+        """The base, if there is one, and the folder of the batches merged after it."""
         versions = committed_versions(self.spark, f"{self.root}/base")
-        if not versions:
-            return set(), None
-        fs, hpath = self._fs(f"{self.root}/covered/{versions[-1]}")
-        stream = fs.open(hpath)
-        try:
-            jvm = self.spark.sparkContext._jvm
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            names, line = set(), reader.readLine()
-            while line is not None:
-                names.add(line)
-                line = reader.readLine()
-        finally:
-            stream.close()
-        return names, current_path(self.spark, f"{self.root}/base")
+        return (current_path(self.spark, f"{self.root}/base"),
+                f"{self.root}/batches/{versions[-1] if versions else 'first'}")
 
-    def merge(self, batch: DataFrame, name: str) -> None:
-        """Merge one named batch; a batch already merged under ``name`` is skipped.
+    def _size(self, path: str | None) -> tuple[int, int]:
+        """Bytes and files under ``path``."""
+        if path is None:
+            return 0, 0
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return 0, 0
+        summary = fs.getContentSummary(folder)
+        return summary.getLength(), summary.getFileCount()
 
-        The batch is committed as it comes (no shuffle); versions are resolved
-        when deltas are folded into the base and when the table is read.
-        """
-        if name in self._known:
-            return
-        self._known[name] = publish(batch, f"{self.root}/deltas/{name}", "0")
-        self._pending += 1
-        if self._pending >= self.compact_every:
+    def merge(self, batch: DataFrame) -> None:
+        """Merge one batch. If this stops halfway, merging the batch again completes it."""
+        base, batches = self._state()
+        batch.write.mode("append").parquet(batches)
+        size, files = self._size(batches)
+        if size > self._size(base)[0] or files > MAX_FILES:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the committed deltas into a new base version.
-
-        The list of folded deltas is written before the base is committed, so
-        a committed base always knows what it covers.
-        """
-        covered, _ = self._base()
-        names = sorted(self._known)
-        if not names or set(names) <= covered:
-            return
-        version = f"{len(names):012d}"
-        fs, hpath = self._fs(f"{self.root}/covered/{version}")
-        out = fs.create(hpath, True)
-        try:
-            out.write(bytearray("\n".join(names).encode("utf-8")))
-        finally:
-            out.close()
-        publish(self.read(), f"{self.root}/base", version)
-        self._pending = 0
+        """Fold the batches into a new base. Later batches go to a folder of their own,
+        so a stop before the commit leaves base and batches as they were."""
+        if self._size(self._state()[1])[1]:
+            publish(self.read(), f"{self.root}/base")
 
     def read(self) -> DataFrame:
-        covered, base = self._base()
-        paths = ([base] if base else []) + [p for n, p in sorted(self._known.items()) if n not in covered]
+        base, batches = self._state()
+        paths = [p for p in (base, batches) if self._size(p)[1]]
         if not paths:
             raise FileNotFoundError(f"nothing merged into {self.root} yet")
         return first_per_key(self.spark.read.parquet(*paths), self.keys, self.order)

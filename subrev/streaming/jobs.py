@@ -34,7 +34,7 @@ def mrr_bridge_stream(events: DataFrame, subs: DataFrame, plans: DataFrame, targ
     monthly = marts.monthly_bridge(movements)
 
     def publish_bridge(batch: DataFrame, batch_id: int) -> None:
-        publish(marts.with_ending_mrr(batch), target, f"{batch_id:012d}")
+        publish(marts.with_ending_mrr(batch), target)
 
     _run(monthly.writeStream.outputMode("complete").foreachBatch(publish_bridge)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -44,19 +44,17 @@ def payments_stream_dedup(payments: DataFrame, target: str, checkpoint: str) ->
     """Keep one row per payment id from the charge feed, the latest version winning.
 
     The stream itself holds no state: each micro-batch is cleaned and merged
-    into a latest-version table under its batch id. The merge keeps, per id,
-    the first version under the staging order, which does not depend on
-    arrival order, and a replayed batch finds its commit and changes nothing.
-    Only the batch is written; deltas are folded into a base now and then.
+    into a latest-version table. The merge keeps, per id, the first version
+    under the staging order, which does not depend on arrival order, so a
+    replayed batch changes nothing, and a run with new progress adds its rows.
     """
     table = LatestVersionTable(payments.sparkSession, target, ["payment_id"], staging.PAYMENT_VERSION_ORDER)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(staging.clean_payments(batch), f"{batch_id:012d}")
+        table.merge(staging.clean_payments(batch))
 
     _run(payments.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    table.compact()
 
 
 def read_latest_payments(spark, target: str) -> DataFrame:
@@ -76,7 +74,7 @@ def customer_state_stream(events: DataFrame, subs: DataFrame, plans: DataFrame,
 
     The current state is the movement with the latest event date (then the
     larger event id). Each micro-batch's movements are reduced to one per
-    customer and merged under the batch id into a latest-version table keyed by
+    customer and merged into a latest-version table keyed by
     customer, so a late event older than the current state never replaces it,
     arrival order does not matter, and a replayed batch changes nothing. The
     stream keeps no state of its own.
@@ -86,11 +84,10 @@ def customer_state_stream(events: DataFrame, subs: DataFrame, plans: DataFrame,
     moves = movements.filter(F.col("movement_type") != "other").select(*_STATE_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(first_per_key(batch, ["customer_id"], STATE_ORDER), f"{batch_id:012d}")
+        table.merge(first_per_key(batch, ["customer_id"], STATE_ORDER))
 
     _run(moves.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    table.compact()
 
 
 def read_customer_state(spark, target: str) -> DataFrame:

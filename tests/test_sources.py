@@ -79,11 +79,12 @@ def test_latest_version_table_replay_and_order(spark):
     df = spark.createDataFrame(rows, PAYMENTS)
     days = sorted({r[5] for r in rows})
     root = fresh()
-    table = LatestVersionTable(spark, root, ["payment_id"], staging.PAYMENT_VERSION_ORDER, compact_every=2)
+    table = LatestVersionTable(spark, root, ["payment_id"], staging.PAYMENT_VERSION_ORDER)
     for day in reversed(days):
-        table.merge(df.filter(F.col("payment_date") == F.lit(day)), day.isoformat())
+        table.merge(df.filter(F.col("payment_date") == F.lit(day)))
     before = sorted(map(str, table.read().collect()))
-    table.merge(df.filter(F.col("payment_date") == F.lit(days[1])), days[1].isoformat())
+    table.merge(df.filter(F.col("payment_date") == F.lit(days[1])))  # a replay
+    assert sorted(map(str, table.read().collect())) == before
     table.compact()
     assert sorted(map(str, table.read().collect())) == before
     assert sorted(map(str, LatestVersionTable(spark, root, ["payment_id"], staging.PAYMENT_VERSION_ORDER)
@@ -135,3 +136,39 @@ def test_quarantine_splits_every_raw_row_once(spark):
         assert rejected.filter(F.size("reasons") == 0).count() == 0
         per_reason = rejected.select(F.explode("reasons").alias("r")).groupBy("r").count().collect()
         assert {(table, r["r"]): r["count"] for r in per_reason} == {k: v for k, v in counts.items() if k[0] == table}
+
+
+def test_batch_delivered_again_with_more_rows_adds_them(spark):
+    rows = [(i, 10, Decimal(i), "USD", "succeeded", d("2024-01-01")) for i in range(1, 5)]
+    table = LatestVersionTable(spark, fresh(), ["payment_id"], staging.PAYMENT_VERSION_ORDER)
+    for part in (rows[:2], rows[:3], rows[1:]):
+        table.merge(spark.createDataFrame(part, PAYMENTS))
+    assert sorted(r.payment_id for r in table.read().collect()) == [1, 2, 3, 4]
+
+
+def test_exports_keep_zoneless_times_in_any_session_zone(spark):
+    # 02:30 does not exist on this day in New York.
+    df = spark.createDataFrame([(dt.datetime(2023, 3, 12, 2, 30),)], "at timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        target = fresh()
+        assert csv.roundtrip_report(spark, {"t": df}, target).first().matches
+        assert csv.csv_scan(spark, f"{target}/t").first().at == "2023-03-12 02:30:00.000000"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_load_raw_reads_plain_files_and_other_delimiters_in_a_new_catalog(spark):
+    base = fresh()
+    for run, text in enumerate(("id;name\n1;a\n", "id;name;more\n2;b;\n3;c;x\n")):
+        os.makedirs(f"{base}/{run}")
+        with open(f"{base}/{run}/plans.csv", "w") as file:
+            file.write(text)
+        csv.load_raw(spark, f"{base}/{run}", "plain_test", f"{base}/db", ("plans",), delimiter=";")
+        if run == 0:  # a later session starts without the table's entry but finds its files
+            spark.sql("DROP TABLE plain_test.plans")
+    assert [tuple(r) for r in spark.table("plain_test.plans").orderBy("id").collect()] == [("2", "b", None), ("3", "c", "x")]
+    spark.sql("DROP TABLE plain_test.plans")
+    report = csv.load_raw(spark, f"{base}/none", "plain_test", f"{base}/db", ("plans",)).first()
+    assert report.status == "missing" and spark.table("plain_test.plans").count() == 2
