@@ -56,8 +56,10 @@ def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: st
         [(i, rows_before[i], bytes_before[i]) for i in range(len(sizes))], "_range int, _rows long, _bytes long")
     in_order = Window.partitionBy("_range").orderBy("_position", tie)
     middle = F.col("_bytes") + F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
+    # Neighbouring ranges go to the same task. This is the only time that texts are shuffled:
+    # the window below and the files of a shard both follow the order of the ranges.
     walked = (
-        ranged.join(F.broadcast(before), "_range").withColumns({
+        ranged.repartitionByRange("_range").join(F.broadcast(before), "_range").withColumns({
             "_row": F.col("_rows") + F.row_number().over(in_order) - 1,
             "shard": F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int")})
     )
@@ -76,7 +78,6 @@ def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: st
 def write_shards(docs: DataFrame, target: str, shards: int, records_per_file: int = 100_000,
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Write every shard to its own folder ``shard=N`` and return the table read back."""
-    piece = F.floor(F.col("slot") / records_per_file)
-    assign_shards(docs, shards, doc_id, text).repartition("shard", piece).sortWithinPartitions(
-        "shard", "slot").write.partitionBy("shard").parquet(target)
+    assign_shards(docs, shards, doc_id, text).sortWithinPartitions("shard", "slot").write.option(
+        "maxRecordsPerFile", records_per_file).partitionBy("shard").parquet(target)
     return docs.sparkSession.read.parquet(target)
