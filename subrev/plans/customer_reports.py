@@ -64,13 +64,19 @@ def cohort_ltv(dim_customers: DataFrame) -> DataFrame:
 
 
 def payment_success_by_country(fct_payments: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Payment success per customer country; the dimension key is unique, so no fan-out."""
-    paid = fct_payments.filter(F.col("customer_id").isNotNull())
+    """Payment success per customer country; the dimension key is unique, so no fan-out.
+
+    Payments are summed per customer before they meet the dimension, so a customer
+    with a large share of all payments is one row in the join.
+    """
     succeeded = F.col("is_successful_payment") == 1
+    paid = fct_payments.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("is_successful_payment").alias("succeeded"),
+        F.sum(F.when(succeeded, F.col("amount"))).alias("amount"))
     out = sliced_measures(paid, dim_customers, "customer_id", ["country"], {
-        "payments": F.count(F.lit(1)),
-        "succeeded_payments": F.sum("is_successful_payment").cast("bigint"),
-        "succeeded_amount": F.coalesce(money(F.sum(F.when(succeeded, F.col("amount")))), zero_money()),
+        "payments": F.sum("payments"),
+        "succeeded_payments": F.sum("succeeded").cast("bigint"),
+        "succeeded_amount": F.coalesce(money(F.sum("amount")), zero_money()),
     })
     return out.select("country", "payments", "succeeded_payments",
                       ratio(F.col("succeeded_payments"), F.col("payments")).alias("success_rate"),

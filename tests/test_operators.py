@@ -54,6 +54,14 @@ def test_days_with_match_window(spark):
     assert got == {(1, d("2024-01-10")): True, (1, d("2024-02-10")): False, (2, d("2024-01-10")): False}
 
 
+def test_days_with_match_ignores_nulls(spark):
+    rows = spark.createDataFrame([(None, d("2024-01-10")), (1, None), (1, None), (None, None), (1, d("2024-01-10"))],
+                                 "k bigint, day date")
+    got = sorted(((r.k, r.day, r.hit) for r in days_with_match(rows, ["k"], "day", rows, "day", 0, 5, "hit").collect()), key=str)
+    assert got == sorted([(None, d("2024-01-10"), False), (1, None, False), (None, None, False),
+                          (1, d("2024-01-10"), True)], key=str)
+
+
 def test_in_force_counts_match_month_end_scan(spark):
     rnd = random.Random(11)
     periods = []
