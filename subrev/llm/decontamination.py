@@ -6,9 +6,10 @@ hashed and joined between benchmark and documents; a hit counts only if the
 values behind the placeholders were exchanged consistently: the same value on one
 side always stands for the same value on the other.
 
-Every window of a benchmark item is indexed, while a document is read in steps of
-``STRIDE`` words. Any shared passage of ``WIDTH + STRIDE - 1`` words therefore
-holds a window that is compared. Only column expressions are used.
+A window has at least ``WIDTH`` words, and goes on until ``LITERAL_WORDS`` of them
+are words of their own and not placeholders. Where it ends follows from its words
+alone, so any shared passage of that size holds a window that both sides have,
+wherever it stands. Only column expressions are used.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from pyspark.sql import functions as F
 from subrev.operators.lookup import fits_broadcast
 
 WIDTH = 8
-STRIDE = 4
-# A window with fewer words of its own, besides placeholders, says too little.
+# Fewer words of its own, besides placeholders, say too little, so a window goes on until it has these.
 LITERAL_WORDS = 5
 
 NUMBER, NAME, UNIT = "\ue001", "\ue002", "\ue003"  # private-use characters
@@ -57,16 +57,30 @@ def literal_words(text: Column) -> Column:
     return _words(_plain(text))
 
 
-def _windows(words: Column, step: int) -> Column:
-    """(position from 1, hash) of windows with enough words of their own."""
-    last = F.size(words) - WIDTH
-    spans = F.transform(F.sequence(F.lit(1), last + 1, F.lit(step)), lambda i: F.struct(
-        i.alias("position"), F.slice(words, i, WIDTH).alias("words")))
-    said = F.filter(spans, lambda s: F.size(F.array_remove(F.array_remove(F.array_remove(
-        s["words"], NUMBER), NAME), UNIT)) >= LITERAL_WORDS)
-    hashed = F.transform(said, lambda s: F.struct(s["position"].alias("position"),
-                                                  F.xxhash64(s["words"]).alias("window")))
-    return F.when(last >= 0, hashed)
+def _own_words(words: Column) -> Column:
+    """Positions from 1 of the words that are no placeholders."""
+    return F.filter(F.sequence(F.lit(1), F.size(words)),
+                    lambda i: ~F.get(words, i - 1).isin(NUMBER, NAME, UNIT, NUMBER + UNIT))
+
+
+def _template_windows(words: Column, own: Column) -> Column:
+    """(position from 1, length, hash) of the windows that hold no smaller one with the same end.
+
+    ``own`` holds the positions of ``_own_words``. Each of them stands for the starts
+    from the word after the one before it; of starts with the same end the last is
+    enough. So there are few windows per word, and none in plain columns of numbers.
+    """
+    def beginning(at: Column, k: Column) -> Column:
+        enough = F.get(own, k + (LITERAL_WORDS - 1))
+        first = F.greatest(F.coalesce(F.get(own, k - 1), F.lit(0)) + 1, F.least(at, enough - (WIDTH - 1)))
+        last = F.least(at, F.size(words) - (WIDTH - 1))
+        return F.when(enough.isNotNull() & (first <= last), F.transform(F.sequence(first, last), lambda start: F.struct(
+            start.alias("position"), F.greatest(F.lit(WIDTH), enough - start + 1).alias("length"))))
+
+    spans = F.flatten(F.array_compact(F.transform(own, beginning)))
+    return F.transform(spans, lambda s: F.struct(
+        s["position"].alias("position"), s["length"].alias("length"),
+        F.xxhash64(F.slice(words, s["position"], s["length"])).alias("window")))
 
 
 def _same_exchange(ours: Column, theirs: Column) -> Column:
@@ -75,40 +89,46 @@ def _same_exchange(ours: Column, theirs: Column) -> Column:
     return (pairs == F.size(F.array_distinct(ours))) & (pairs == F.size(F.array_distinct(theirs)))
 
 
+def _read(texts: DataFrame) -> DataFrame:
+    """Adds words as written, template words and the positions of own words."""
+    read = texts.select("*", literal_words(F.col("body")).alias("w"), template_words(F.col("body")).alias("t"))
+    return read.drop("body").select("*", _own_words(F.col("t")).alias("own"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, work_folder: str, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of document and benchmark item that share a passage.
 
-    Returns ``doc_id``, ``item_id``, ``windows`` (matching windows) and
-    ``exact`` (whether some window has the very same values). NULL or empty texts
-    and texts under ``WIDTH`` words take no part; repeated rows count once. Window
-    hits are written to ``work_folder``, a new shared folder, before the texts of
-    the documents concerned are looked at again.
+    Returns ``doc_id``, ``item_id``, ``windows`` (places in the item where a matching
+    window begins) and ``exact`` (whether some window has the very same values). NULL
+    or empty texts and texts under ``WIDTH`` words take no part; repeated rows count
+    once. Window hits are written to ``work_folder``, a new shared folder, before the
+    texts of the documents concerned are looked at again.
     """
     spark = docs.sparkSession
     index = (
-        benchmark.select(F.col(item_id).alias("item_id"), template_words(F.col(item_text)).alias("t"),
-                         literal_words(F.col(item_text)).alias("w"))
-        .select("item_id", "w", F.explode(_windows(F.col("t"), 1)).alias("x"))
-        .select("item_id", "x.window", F.slice("w", F.col("x.position"), WIDTH).alias("item_words"))
-        .dropDuplicates(["item_id", "window", "item_words"])
+        _read(benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("body")))
+        .select("item_id", "w", F.explode(_template_windows(F.col("t"), F.col("own"))).alias("x"))
+        .groupBy("item_id", "x.window", F.slice("w", F.col("x.position"), F.col("x.length")).alias("item_words"))
+        .agg(F.min("x.position").alias("place"))
     )
     keys = index.select("window").distinct()
     keys = F.broadcast(keys) if fits_broadcast(keys) else keys
-    read = docs.select(F.col(doc_id).alias("doc_id"), template_words(F.col(text)).alias("t"))
-    hits = read.select("doc_id", F.explode(_windows(F.col("t"), STRIDE)).alias("x")).select("doc_id", "x.*")
+    bodies = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body"), F.xxhash64(text).alias("digest"))
+    hits = _read(bodies.select("digest", "body")).select(
+        "digest", F.explode(_template_windows(F.col("t"), F.col("own"))).alias("x")).select("digest", "x.*")
     hits.join(keys, "window", "left_semi").distinct().write.parquet(work_folder)
 
-    found = spark.read.parquet(work_folder)
-    values = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body")).join(
-        found.groupBy("doc_id").agg(F.collect_list(F.struct("position", "window")).alias("hits")), "doc_id")
+    # Ids may repeat with other texts, so hits belong to the text and not to the id.
+    found = spark.read.parquet(work_folder).groupBy("digest").agg(
+        F.collect_list(F.struct("position", "length", "window")).alias("hits"))
     compared = (
-        values.select("doc_id", literal_words(F.col("body")).alias("w"), "hits")
-        .select("doc_id", F.explode(F.transform("hits", lambda h: F.struct(
-            h["window"].alias("window"), F.slice(F.col("w"), h["position"], WIDTH).alias("doc_words")))).alias("x"))
+        bodies.join(found, "digest").select("doc_id", F.explode(F.flatten(F.transform(
+            F.array(literal_words(F.col("body"))), lambda words: F.transform("hits", lambda h: F.struct(
+                h["window"].alias("window"), F.slice(words, h["position"], h["length"]).alias("doc_words")))))).alias("x"))
         .select("doc_id", "x.*").join(index, "window")
         .where(_same_exchange(F.col("doc_words"), F.col("item_words")))
     )
     return compared.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("window").alias("windows"),
+        F.count_distinct("place").alias("windows"),
         F.max(F.col("doc_words") == F.col("item_words")).alias("exact"))

@@ -174,6 +174,20 @@ def test_leaks_with_other_values(spark):
     assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(n, 7, True), (n + 1, 7, False)}
 
 
+def leaks(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark, f"{work_dir(spark, 'leak-test')}/hits").collect()
+    return {(r.doc_id, r.item_id, r.exact) for r in found}
+
+
+def test_leaks_of_items_full_of_numbers(spark):
+    # Made-up questions: a copy, one with other values, one with values mixed up, and a column of numbers.
+    texts = ["Try this. If 3 x 4 = 12 and 5 x 6 = 30, what is 7 x 8? Good.", "If 2 x 9 = 18 and 4 x 5 = 20, what is 3 x 7?",
+             "If 2 x 2 = 2 and 2 x 2 = 2, what is 2 x 2?", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16"]
+    assert leaks(spark, texts, ["If 3 x 4 = 12 and 5 x 6 = 30, what is 7 x 8?"]) == {(0, 0, True), (1, 0, False)}
+
+
 def test_neighbours_recall_and_ties(spark):
     vectors = table(spark, "embeddings")
     rows = vectors.collect()
