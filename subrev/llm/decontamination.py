@@ -9,7 +9,9 @@ side always stands for the same value on the other.
 A window has at least ``WIDTH`` words, and goes on until ``LITERAL_WORDS`` of them
 are words of their own and not placeholders. Where it ends follows from its words
 alone, so any shared passage of that size holds a window that both sides have,
-wherever it stands. Only column expressions are used.
+wherever it stands. An item of fewer words is one window of its own length, looked
+for with other values if it has enough own words, and word for word in any case.
+Only column expressions are used.
 """
 
 from __future__ import annotations
@@ -63,7 +65,7 @@ def _own_words(words: Column) -> Column:
                     lambda i: ~F.get(words, i - 1).isin(NUMBER, NAME, UNIT, NUMBER + UNIT))
 
 
-def _template_windows(words: Column, own: Column) -> Column:
+def _template_windows(words: Column, own: Column, width: Column) -> Column:
     """(position from 1, length, hash) of the windows that hold no smaller one with the same end.
 
     ``own`` holds the positions of ``_own_words``. Each of them stands for the starts
@@ -72,10 +74,10 @@ def _template_windows(words: Column, own: Column) -> Column:
     """
     def beginning(at: Column, k: Column) -> Column:
         enough = F.get(own, k + (LITERAL_WORDS - 1))
-        first = F.greatest(F.coalesce(F.get(own, k - 1), F.lit(0)) + 1, F.least(at, enough - (WIDTH - 1)))
-        last = F.least(at, F.size(words) - (WIDTH - 1))
+        first = F.greatest(F.coalesce(F.get(own, k - 1), F.lit(0)) + 1, F.least(at, enough - width + 1))
+        last = F.least(at, F.size(words) - width + 1)
         return F.when(enough.isNotNull() & (first <= last), F.transform(F.sequence(first, last), lambda start: F.struct(
-            start.alias("position"), F.greatest(F.lit(WIDTH), enough - start + 1).alias("length"))))
+            start.alias("position"), F.greatest(width, enough - start + 1).alias("length"))))
 
     spans = F.flatten(F.array_compact(F.transform(own, beginning)))
     return F.transform(spans, lambda s: F.struct(
@@ -83,12 +85,23 @@ def _template_windows(words: Column, own: Column) -> Column:
         F.xxhash64(F.slice(words, s["position"], s["length"])).alias("window")))
 
 
+def _plain_windows(words: Column, width: Column) -> Column:
+    """(position from 1, length, hash) of all windows of ``width`` words."""
+    last = F.size(words) - width + 1
+    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda start: F.struct(
+        start.alias("position"), width.alias("length"), F.xxhash64(F.slice(words, start, width)).alias("window"))))
+
+
 def _same_exchange(ours: Column, theirs: Column) -> Column:
     """True when values correspond one to one."""
     pairs = F.size(F.array_distinct(F.arrays_zip(ours.alias("a"), theirs.alias("b"))))
     return (pairs == F.size(F.array_distinct(ours))) & (pairs == F.size(F.array_distinct(theirs)))
 
 
+def _together(*windows: Column) -> Column:
+    return F.flatten(F.array_compact(F.array(*windows)))
+
+
 def _read(texts: DataFrame) -> DataFrame:
     """Adds words as written, template words and the positions of own words."""
     read = texts.select("*", literal_words(F.col("body")).alias("w"), template_words(F.col("body")).alias("t"))
@@ -101,22 +114,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, work_folder: str, doc_id:
 
     Returns ``doc_id``, ``item_id``, ``windows`` (places in the item where a matching
     window begins) and ``exact`` (whether some window has the very same values). NULL
-    or empty texts and texts under ``WIDTH`` words take no part; repeated rows count
-    once. Window hits are written to ``work_folder``, a new shared folder, before the
-    texts of the documents concerned are looked at again.
+    or empty texts take no part; repeated rows count once. An item of one word is found
+    wherever that word stands. Window hits are written to ``work_folder``, a new shared
+    folder, before the texts of the documents concerned are looked at again.
     """
     spark = docs.sparkSession
+    items = _read(benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("body"))).where(
+        "w[0] <> ''").withColumn("width", F.least(F.size("w"), F.lit(WIDTH)))
+    short = [r.width for r in items.select("width").where(F.col("width") < WIDTH).distinct().collect()]
+    w, t, own, width = F.col("w"), F.col("t"), F.col("own"), F.col("width")
     index = (
-        _read(benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("body")))
-        .select("item_id", "w", F.explode(_template_windows(F.col("t"), F.col("own"))).alias("x"))
+        items.select("item_id", "w", F.explode(_together(
+            _template_windows(t, own, width), F.when(width < WIDTH, _plain_windows(w, width)))).alias("x"))
         .groupBy("item_id", "x.window", F.slice("w", F.col("x.position"), F.col("x.length")).alias("item_words"))
         .agg(F.min("x.position").alias("place"))
     )
     keys = index.select("window").distinct()
     keys = F.broadcast(keys) if fits_broadcast(keys) else keys
     bodies = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body"), F.xxhash64(text).alias("digest"))
-    hits = _read(bodies.select("digest", "body")).select(
-        "digest", F.explode(_template_windows(F.col("t"), F.col("own"))).alias("x")).select("digest", "x.*")
+    hits = _read(bodies.select("digest", "body")).select("digest", F.explode(_together(
+        *(_template_windows(t, own, F.lit(n)) for n in [WIDTH, *short]),
+        *(_plain_windows(w, F.lit(n)) for n in short))).alias("x")).select("digest", "x.*")
     hits.join(keys, "window", "left_semi").distinct().write.parquet(work_folder)
 
     # Ids may repeat with other texts, so hits belong to the text and not to the id.

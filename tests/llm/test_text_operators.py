@@ -188,6 +188,17 @@ def test_leaks_of_items_full_of_numbers(spark):
     assert leaks(spark, texts, ["If 3 x 4 = 12 and 5 x 6 = 30, what is 7 x 8?"]) == {(0, 0, True), (1, 0, False)}
 
 
+def test_leaks_of_short_passages_at_every_place(spark):
+    # Made-up texts: passages and whole items of eight words and fewer, moved on by one word at a time.
+    items = ["seven green birds sat quietly near the river bank", "Who wrote the old song?", "anna has 3 pears and 2 apples",
+             "What is 7 x 8?", "", "?!"]
+    passages = ["green birds sat quietly near the river bank", "who wrote the old song", "anna has 5 pears and 4 apples",
+                "what is 7 x 8", "what is 6 x 9", ""]
+    texts = [f"{'so ' * k}{p} then" for p in passages for k in range(5)]
+    found = {(5 * p + k, p, p != 2) for p in range(4) for k in range(5)}
+    assert leaks(spark, texts, items) == found
+
+
 def test_neighbours_recall_and_ties(spark):
     vectors = table(spark, "embeddings")
     rows = vectors.collect()
