@@ -5,7 +5,7 @@
 is written as Parquet and read again as the next stage's documents:
 
 1. toxicity: documents that score as toxic go;
-2. near duplicates: one document of each group stays, the one with the smallest id;
+2. near duplicates: one row of each group stays, the one with the smallest id;
 3. decontamination: documents that hold a benchmark passage go;
 4. secrets: found secrets are replaced by a mark, the documents stay;
 5. tokens: texts become token ids.
@@ -30,17 +30,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
         F.col("score") < TOXIC_FROM).select(*docs.columns)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``_row``, since ids may repeat or be NULL. Written once, so that numbers stay."""
+    target = f"{work_dir(spark, 'numbered')}/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without words, and those without an id, are linked with nothing and stay."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    spare = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    """Documents without words are linked with nothing and stay. A row without an id stays only if its group has no id."""
+    rows = _numbered(spark, docs)
+    groups = near_duplicates.near_duplicate_groups(rows, doc_id="_row").withColumnRenamed("doc_id", "_row")
+    shared = groups.where("component_id <> _row").select("component_id").distinct()
+    members = groups.join(shared, "component_id").select("component_id", "_row").join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("first"))
+    spare = members.join(first, "component_id").where("_row <> first").select("_row")
+    return rows.join(spare, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"),
-                                       f"{work_dir(spark, 'leaks')}/hits")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(spark, docs)
+    leaks = decontamination.find_leaks(rows, spark.read.parquet(f"{folder}/benchmark.parquet"),
+                                       f"{work_dir(spark, 'leaks')}/hits", doc_id="_row")
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
