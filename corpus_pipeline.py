@@ -21,13 +21,11 @@ from pyspark.sql import functions as F
 from subrev.llm import bpe, decontamination, near_duplicates, secret_scan, toxicity
 from subrev.session import work_dir
 
-TOXIC_FROM = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     lexicon = toxicity.learn_lexicon(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity.score_toxicity(docs, lexicon, keep=tuple(docs.columns)).where(
-        F.col("score") < TOXIC_FROM).select(*docs.columns)
+        F.col("score") < toxicity.TOXIC_FROM).select(*docs.columns)
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     lexicon = toxicity.learn_lexicon(docs, _table(spark, folder, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, lexicon).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
-        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+        (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,8 @@ LOOK_ALIKES = str.maketrans(
 # Harmless phrases around words that are often meant as insults.
 EXCEPTIONS = ("trash can", "clown fish", "pathetic fallacy", "dumb bell", "idiot proof", "worthless cheque")
 
+TOXIC_FROM = 0.3  # the score from which a text counts as toxic
+
 WORD = re.compile(r"[^\W\d_]+")
 
 

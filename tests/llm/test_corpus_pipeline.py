@@ -1,7 +1,9 @@
 """Stages of the corpus pipeline on rows with repeated and missing ids."""
 
 import corpus_pipeline
+from subrev.llm import toxicity
 from subrev.session import work_dir
+from tests.conftest import sf_dir
 
 
 def test_rows_with_repeated_and_missing_ids(spark):
@@ -17,3 +19,16 @@ def test_rows_with_repeated_and_missing_ids(spark):
     spark.createDataFrame([(5, leaked)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     want.remove((None, leaked))
     assert sorted(map(tuple, corpus_pipeline.drop_leaked(spark, left, folder).collect()), key=str) == sorted(want, key=str)
+
+
+def test_toxic_documents_go_and_clean_ones_stay(spark, monkeypatch):
+    held = "crc32(cast(cast(doc_id as string) as binary)) % 4 = 2"
+    docs, labels = (spark.read.parquet(f"{sf_dir('sf0.01')}/{name}.parquet") for name in ("documents", "labels"))
+    lexicon = toxicity.learn_lexicon(docs, labels.where(f"not {held}"))
+    monkeypatch.setattr(toxicity, "learn_lexicon", lambda *_: lexicon)
+    clean = docs.join(labels.where(f"{held} and toxic = 0").select("doc_id").distinct(), "doc_id")
+    left = corpus_pipeline.drop_toxic(spark, clean, sf_dir("sf0.01")).count()
+    assert left / clean.count() > 0.95
+    doubtful = toxicity.Lexicon({}, (-0.4, 0.0, 0.0))  # gives every text a score of 0.4
+    monkeypatch.setattr(toxicity, "learn_lexicon", lambda *_: doubtful)
+    assert corpus_pipeline.drop_toxic(spark, clean, sf_dir("sf0.01")).count() == 0
