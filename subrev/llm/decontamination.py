@@ -10,8 +10,11 @@ A window has at least ``WIDTH`` words, and goes on until ``LITERAL_WORDS`` of th
 are words of their own and not placeholders. Where it ends follows from its words
 alone, so any shared passage of that size holds a window that both sides have,
 wherever it stands. An item of fewer words is one window of its own length, looked
-for with other values if it has enough own words, and word for word in any case.
-Only column expressions are used.
+for with other values only if it has enough own words.
+
+Names are known by their capital letter, so a copy in other case has another
+template. The lower-cased words themselves are therefore compared as well, in
+windows of ``WIDTH`` words. Only column expressions are used.
 """
 
 from __future__ import annotations
@@ -71,11 +74,13 @@ def _template_windows(words: Column, own: Column, width: Column) -> Column:
     ``own`` holds the positions of ``_own_words``. Each of them stands for the starts
     from the word after the one before it; of starts with the same end the last is
     enough. So there are few windows per word, and none in plain columns of numbers.
+    Windows without placeholders are left to ``_plain_windows``.
     """
     def beginning(at: Column, k: Column) -> Column:
         enough = F.get(own, k + (LITERAL_WORDS - 1))
         first = F.greatest(F.coalesce(F.get(own, k - 1), F.lit(0)) + 1, F.least(at, enough - width + 1))
-        last = F.least(at, F.size(words) - width + 1)
+        plain = F.coalesce(F.get(own, k + width - 1) == at + width - 1, F.lit(False))
+        last = F.least(at - plain.cast("int"), F.size(words) - width + 1)
         return F.when(enough.isNotNull() & (first <= last), F.transform(F.sequence(first, last), lambda start: F.struct(
             start.alias("position"), F.greatest(width, enough - start + 1).alias("length"))))
 
@@ -124,8 +129,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, work_folder: str, doc_id:
     short = [r.width for r in items.select("width").where(F.col("width") < WIDTH).distinct().collect()]
     w, t, own, width = F.col("w"), F.col("t"), F.col("own"), F.col("width")
     index = (
-        items.select("item_id", "w", F.explode(_together(
-            _template_windows(t, own, width), F.when(width < WIDTH, _plain_windows(w, width)))).alias("x"))
+        items.select("item_id", "w", F.explode(_together(_template_windows(t, own, width), _plain_windows(w, width))).alias("x"))
         .groupBy("item_id", "x.window", F.slice("w", F.col("x.position"), F.col("x.length")).alias("item_words"))
         .agg(F.min("x.position").alias("place"))
     )
@@ -133,8 +137,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, work_folder: str, doc_id:
     keys = F.broadcast(keys) if fits_broadcast(keys) else keys
     bodies = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body"), F.xxhash64(text).alias("digest"))
     hits = _read(bodies.select("digest", "body")).select("digest", F.explode(_together(
-        *(_template_windows(t, own, F.lit(n)) for n in [WIDTH, *short]),
-        *(_plain_windows(w, F.lit(n)) for n in short))).alias("x")).select("digest", "x.*")
+        *(windows for n in [WIDTH, *short] for windows in (
+            _template_windows(t, own, F.lit(n)), _plain_windows(w, F.lit(n)))))).alias("x")).select("digest", "x.*")
     hits.join(keys, "window", "left_semi").distinct().write.parquet(work_folder)
 
     # Ids may repeat with other texts, so hits belong to the text and not to the id.

@@ -199,6 +199,13 @@ def test_leaks_of_short_passages_at_every_place(spark):
     assert leaks(spark, texts, items) == found
 
 
+def test_leaks_in_other_case(spark):
+    # Made-up question whose every window holds a name, and one with hardly a word besides its values.
+    items = ["In May Anna met Ben and Carl in Rome while Dora saw Emil in Bonn with Fred.", "So 3 4 5 6 Anna Ben 7 8 9"]
+    texts = [change(item) for item in items for change in (str.lower, str.upper, str)]
+    assert leaks(spark, texts, items) == {(k, k // 3, True) for k in range(6)}
+
+
 def test_neighbours_recall_and_ties(spark):
     vectors = table(spark, "embeddings")
     rows = vectors.collect()
