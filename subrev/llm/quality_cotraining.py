@@ -1,7 +1,7 @@
 """Document quality by co-training two classifiers.
 
-One classifier sees the text itself, as frequencies of three-character patterns;
-the other sees what is known about the page: source, language, length and layout.
+One classifier sees the text itself, as frequencies of its words, its characters and
+three-character patterns; the other sees what is known about the page: source, language, length and layout.
 Both start from the same labelled documents. In each round, either one labels the
 unlabelled documents it is surest about for the other. Their outputs are then
 calibrated on labelled documents that neither was fitted on, and combined into one
@@ -26,9 +26,29 @@ for _kind, _bytes in enumerate((b" \t", b"\r\n", b"aeiou", b"bcdfghjklmnpqrstvwx
                                 b"0123456789", b".,", b";:!?'\"()-|", bytes(range(128, 256))), start=1):
     KINDS[list(_bytes)] = _kind
 NAME_SLOTS = 64
+GRAM_SLOTS = 1024  # for words and pairs of words, and as many for characters in a row
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _grams(items: np.ndarray, longest: int) -> np.ndarray:
+    """Square roots of the frequencies of one to ``longest`` items in a row, in hashed slots."""
+    found, joined = np.zeros(GRAM_SLOTS), np.zeros(len(items), np.uint64)
+    for n in range(min(longest, len(items))):
+        joined = (joined[:len(items) - n] + items[n:] + np.uint64(1)) * _MIX
+        joined ^= joined >> np.uint64(32)
+        found += np.bincount((joined % np.uint64(GRAM_SLOTS)).astype(np.int64), minlength=GRAM_SLOTS)
+    return np.sqrt(found / max(found.sum(), 1)).astype(np.float32)
 
 
 def text_view(text: str) -> np.ndarray:
+    """Byte patterns, then words and characters of any script, all of the whole text."""
+    lower = text.lower()
+    words = np.array([zlib.crc32(w.encode()) for w in lower.split()], np.uint64)
+    characters = np.frombuffer(lower.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    return np.concatenate([_patterns(text), _grams(words, 2), _grams(characters, 3)])
+
+
+def _patterns(text: str) -> np.ndarray:
     """Square roots of the frequencies of three kinds of bytes in a row."""
     kinds = KINDS[np.frombuffer(text.encode(), np.uint8)]
     if len(kinds) < 3:
@@ -52,10 +72,10 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int
     x = np.c_[x, np.ones(len(x), np.float32)]
     weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
     w = ahead = np.zeros(x.shape[1])
-    rate = 4 / max(float((weight * (x ** 2).sum(1)).sum()), 1e-9)
+    rate = 4 / max(float((weight * np.einsum("ij,ij->i", x, x)).sum()), 1e-9)
     for step in range(steps):  # accelerated gradient descent
-        p = 1 / (1 + np.exp(-(x @ ahead).clip(-30, 30)))
-        new = ahead - rate * (x.T @ (weight * (p - y)) + penalty * ahead)
+        p = 1 / (1 + np.exp(-(x @ ahead.astype(x.dtype)).clip(-30, 30)))
+        new = ahead - rate * (x.T @ (weight * (p - y)).astype(x.dtype) + penalty * ahead)
         ahead, w = new + step / (step + 3) * (new - w), new
     return w
 
@@ -116,14 +136,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000
         for batch in batches:
             rows = list(zip(batch["text"].fillna(""), batch["source"], batch["lang"], strict=True))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
-                                "t": [text_view(t).tobytes() for t, _, _ in rows],
+                                "t": [text_view(t).astype(np.float16).tobytes() for t, _, _ in rows],
                                 "p": [page_view(*r).tobytes() for r in rows]})
 
     sample = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(known.unionByName(other)), "doc_id")
     rows = sample.mapInPandas(view, "doc_id bigint, label int, t binary, p binary").collect()
     rows.sort(key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.t))
-    return co_train(*(np.stack([np.frombuffer(r[k], np.float32) for r in rows]) for k in ("t", "p")),
-                    np.array([r.label for r in rows]))
+    texts, pages = (np.stack([np.frombuffer(r[k], kind) for r in rows]) for k, kind in (("t", np.float16), ("p", np.float32)))
+    label = np.array([r.label for r in rows])
+    del rows
+    return co_train(texts.astype(np.float32), pages, label)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
