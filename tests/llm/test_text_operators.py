@@ -80,6 +80,15 @@ def test_toxicity_on_held_out_labels(spark):
     assert toxicity.learn_lexicon(docs, labels.limit(0)).weights == {}
 
 
+def test_rare_insults_in_a_large_sample(spark):
+    # Made-up words; the rare one stands only in rows that come late in the order of the sample.
+    ranked = spark.range(20_000).selectExpr("id as doc_id", "row_number() over (order by xxhash64(id), id) as place")
+    rows = ranked.selectExpr("doc_id", "place between 15000 and 15005 or place % 50 = 0 as toxic", """case
+        when place between 15000 and 15005 then 'zonkbrain' when place % 50 = 0 then 'muppet' else 'good day' end as text""")
+    lexicon = toxicity.learn_lexicon(rows.select("doc_id", "text"), rows.selectExpr("doc_id", "cast(toxic as int) as toxic"))
+    assert toxicity.hit_weight(lexicon.automaton(), "a zonkbrain") > 0
+
+
 def test_folding_and_exceptions():
     automaton = toxicity.Lexicon({"clown": 2.0, "idiot": 3.0}, (0, 1, 1)).automaton()
     assert toxicity.hit_weight(automaton, "An 1d10t, a сlоwn!") == 5.0  # digits and Cyrillic letters
