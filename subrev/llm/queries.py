@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subrev.llm import (bpe, decontamination, near_duplicates, permutation_index, quality_cotraining, secret_scan,
-                        sharding, token_files, toxicity)
+from subrev.llm import (bpe, decontamination, fill_in_middle, near_duplicates, permutation_index, quality_cotraining,
+                        secret_scan, sharding, token_files, toxicity)
 from subrev.session import work_dir
 
 SHARDS = 40
 END_OF_DOCUMENT = 2
+FILL_IN_SEED = 7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +93,11 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rewritten for fill-in-the-middle training, and the text restored from that."""
+    moved = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"), seed=FILL_IN_SEED)
+    restored = fill_in_middle.restore_text(F.col("output"), F.col("form"))
+    return moved.select("doc_id", F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
