@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subrev.llm import (bpe, decontamination, fill_in_middle, near_duplicates, permutation_index, quality_cotraining,
-                        secret_scan, sharding, token_files, toxicity)
+                        repeated_passages, secret_scan, sharding, token_files, toxicity)
 from subrev.session import work_dir
 
 SHARDS = 40
@@ -101,3 +101,10 @@ def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
     restored = fill_in_middle.restore_text(F.col("output"), F.col("form"))
     return moved.select("doc_id", F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars",
                         F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that stand earlier in the corpus."""
+    kept = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", F.col("words").alias("n_words"), F.col("removed").alias("n_removed"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
