@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subrev.plans import (bridge_reports, customer_reports, event_reports, forecast, lifecycle, month_end,
-                          payment_reports, quality, renewals, staging, warehouse)
+from subrev.plans import (bridge_reports, customer_reports, event_reports, forecast, lifecycle, month_close,
+                          month_end, orphan_repair, payment_reports, quality, renewals, service_spells, staging, warehouse)
 from subrev.sources import csv
+from subrev.sources.publish import publish, read_current
 from subrev.sources.tables import RAW_TABLES
 from subrev.plans.models import Models
 from subrev.session import work_dir
@@ -336,6 +337,26 @@ def tier_mix_projection(spark: SparkSession, folder: str) -> DataFrame:
                                          month_end.mrr_by_tier_month(m.int_subscription_periods))
 
 
+def customer_service_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return service_spells.customer_service_spells(_models(spark, folder).stg_subscriptions)
+
+
+def month_close_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return month_close.month_close_restatements(staging.arrived_events(m.raw.subscription_events), m.stg_subscriptions, m.stg_plans)
+
+
+def orphan_event_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Also publishes all events, with repaired ids, under a fresh work folder."""
+    m = _models(spark, folder)
+    target = work_dir(spark, "orphan-repair")
+    publish(orphan_repair.orphan_event_repair(staging.arrived_events(m.raw.subscription_events), m.stg_subscriptions),
+            f"{target}/repairs")
+    repairs = read_current(spark, f"{target}/repairs")
+    publish(orphan_repair.repaired_events(m.raw.subscription_events, repairs), f"{target}/subscription_events")
+    return repairs
+
+
 # ---------------------------------------------------------------- data quality
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_unique_keys(_models(spark, folder).raw)

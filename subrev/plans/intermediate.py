@@ -74,11 +74,11 @@ def plan_prices_by_text(plans: DataFrame, key: str, price: str, tier: str | None
     return plans.select(*cols)
 
 
-def price_movements(events_with_customer: DataFrame, plans: DataFrame) -> DataFrame:
+def price_movements(events_with_customer: DataFrame, plans: DataFrame, *keep: str) -> DataFrame:
     """Price the previous and new plan of each event and classify the movement.
 
-    Input rows carry the staged event columns plus ``customer_id``. Unknown or
-    missing plans are priced 0.
+    Input rows carry the staged event columns plus ``customer_id``; further columns
+    are kept if named. Unknown or missing plans are priced 0.
     """
     priced = lookup_join(events_with_customer, plan_prices_by_text(plans, "_prev_key", "_prev_price"),
                          F.col("previous_plan_id") == F.col("_prev_key"), "left")
@@ -94,6 +94,7 @@ def price_movements(events_with_customer: DataFrame, plans: DataFrame) -> DataFr
         new_mrr.alias("new_mrr"),
         (new_mrr - previous_mrr).alias("mrr_change"),
         movement_type(F.col("event_type")).alias("movement_type"),
+        *keep,
     )
 
 

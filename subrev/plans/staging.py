@@ -60,6 +60,11 @@ def stg_subscription_events(events: DataFrame) -> DataFrame:
 
     Plan ids stay text. The arrival time is dropped; every raw row is kept.
     """
+    return arrived_events(events).drop("loaded_at")
+
+
+def arrived_events(events: DataFrame) -> DataFrame:
+    """The staged events with their time of arrival, which has no time zone."""
     return events.select(
         F.col("event_id").cast("bigint").alias("event_id"),
         F.col("subscription_id").cast("bigint").alias("subscription_id"),
@@ -67,6 +72,7 @@ def stg_subscription_events(events: DataFrame) -> DataFrame:
         F.col("event_date").cast("date").alias("event_date"),
         blank_to_null("previous_plan_id").alias("previous_plan_id"),
         blank_to_null("new_plan_id").alias("new_plan_id"),
+        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
     )
 
 
