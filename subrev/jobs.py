@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subrev.plans import (bridge_reports, customer_reports, event_reports, forecast, lifecycle, month_close,
+from subrev.plans import (bridge_reports, cash_forecast, customer_reports, event_reports, forecast, lifecycle, month_close,
                           month_end, orphan_repair, payment_reports, quality, renewals, service_spells, staging, warehouse)
 from subrev.sources import csv
 from subrev.sources.publish import publish, read_current
@@ -413,3 +413,8 @@ def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
     return forecast.churn_propensity(m.int_subscription_periods, m.int_mrr_movements,
                                      staging.clean_payments(m.raw.payments), m.stg_plans, m.stg_customers)
+
+
+def customer_cash_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return cash_forecast.customer_cash_forecast(m.stg_customers, m.stg_subscriptions, m.stg_plans, m.stg_payments)

@@ -15,3 +15,6 @@ SNAPSHOT_DATE = dt.date(2023, 12, 31)
 # Cutoff of the churn-risk score and the length of the window it predicts.
 CHURN_CUTOFF = dt.date(2024, 12, 31)
 CHURN_HORIZON_DAYS = 90
+# Cutoff of the cash forecast per customer and the days it looks ahead.
+CASH_CUTOFF = dt.date(2024, 12, 31)
+CASH_HORIZON_DAYS = 180
