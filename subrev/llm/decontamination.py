@@ -68,8 +68,8 @@ def _own_words(words: Column) -> Column:
                     lambda i: ~F.get(words, i - 1).isin(NUMBER, NAME, UNIT, NUMBER + UNIT))
 
 
-def _template_windows(words: Column, own: Column, width: Column) -> Column:
-    """(position from 1, length, hash) of the windows that hold no smaller one with the same end.
+def _template_windows(words: Column, written: Column, own: Column, width: Column) -> Column:
+    """(position from 1, hash, words as written) of the windows that hold no smaller one with the same end.
 
     ``own`` holds the positions of ``_own_words``. Each of them stands for the starts
     from the word after the one before it; of starts with the same end the last is
@@ -81,20 +81,23 @@ def _template_windows(words: Column, own: Column, width: Column) -> Column:
         first = F.greatest(F.coalesce(F.get(own, k - 1), F.lit(0)) + 1, F.least(at, enough - width + 1))
         plain = F.coalesce(F.get(own, k + width - 1) == at + width - 1, F.lit(False))
         last = F.least(at - plain.cast("int"), F.size(words) - width + 1)
-        return F.when(enough.isNotNull() & (first <= last), F.transform(F.sequence(first, last), lambda start: F.struct(
+        # Most words stand among others without a placeholder near; they are passed over before anything else is worked out.
+        near = ~(plain & (F.coalesce(F.get(own, k - 1), F.lit(0)) == at - 1))
+        return F.when(near & enough.isNotNull() & (first <= last), F.transform(F.sequence(first, last), lambda start: F.struct(
             start.alias("position"), F.greatest(width, enough - start + 1).alias("length"))))
 
     spans = F.flatten(F.array_compact(F.transform(own, beginning)))
     return F.transform(spans, lambda s: F.struct(
-        s["position"].alias("position"), s["length"].alias("length"),
-        F.xxhash64(F.slice(words, s["position"], s["length"])).alias("window")))
+        s["position"].alias("position"), F.xxhash64(F.slice(words, s["position"], s["length"])).alias("window"),
+        F.slice(written, s["position"], s["length"]).alias("words")))
 
 
-def _plain_windows(words: Column, width: Column) -> Column:
-    """(position from 1, length, hash) of all windows of ``width`` words."""
-    last = F.size(words) - width + 1
+def _plain_windows(hashes: Column, width: int) -> Column:
+    """(position from 1, hash, NULL) of all windows of ``width`` words, whose own hashes are given; equal hashes mean equal words."""
+    last = F.size(hashes) - width + 1
     return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda start: F.struct(
-        start.alias("position"), width.alias("length"), F.xxhash64(F.slice(words, start, width)).alias("window"))))
+        start.alias("position"), F.xxhash64(*(F.get(hashes, start + (k - 1)) for k in range(width))).alias("window"),
+        F.lit(None).cast("array<string>").alias("words"))))
 
 
 def _same_exchange(ours: Column, theirs: Column) -> Column:
@@ -108,49 +111,38 @@ def _together(*windows: Column) -> Column:
 
 
 def _read(texts: DataFrame) -> DataFrame:
-    """Adds words as written, template words and the positions of own words."""
+    """Adds words as written with their hashes, template words and the positions of own words."""
     read = texts.select("*", literal_words(F.col("body")).alias("w"), template_words(F.col("body")).alias("t"))
-    return read.drop("body").select("*", _own_words(F.col("t")).alias("own"))
+    return read.drop("body").select("*", F.transform("w", lambda word: F.xxhash64(word)).alias("h"), _own_words(F.col("t")).alias("own"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, work_folder: str, doc_id: str = "doc_id", text: str = "text",
+def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of document and benchmark item that share a passage.
 
     Returns ``doc_id``, ``item_id``, ``windows`` (places in the item where a matching
     window begins) and ``exact`` (whether some window has the very same values). NULL
     or empty texts take no part; repeated rows count once. An item of one word is found
-    wherever that word stands. Window hits are written to ``work_folder``, a new shared
-    folder, before the texts of the documents concerned are looked at again.
+    wherever that word stands. If either table is empty, so is the result.
+
+    Windows with placeholders carry their words along, so each text is read once and
+    never shuffled while the benchmark is small enough to be copied to all tasks.
     """
-    spark = docs.sparkSession
     items = _read(benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("body"))).where(
         "w[0] <> ''").withColumn("width", F.least(F.size("w"), F.lit(WIDTH)))
     short = [r.width for r in items.select("width").where(F.col("width") < WIDTH).distinct().collect()]
-    w, t, own, width = F.col("w"), F.col("t"), F.col("own"), F.col("width")
+    w, h, t, own, width = F.col("w"), F.col("h"), F.col("t"), F.col("own"), F.col("width")
+    widths = [WIDTH, *short]
     index = (
-        items.select("item_id", "w", F.explode(_together(_template_windows(t, own, width), _plain_windows(w, width))).alias("x"))
-        .groupBy("item_id", "x.window", F.slice("w", F.col("x.position"), F.col("x.length")).alias("item_words"))
-        .agg(F.min("x.position").alias("place"))
-    )
-    keys = index.select("window").distinct()
-    keys = F.broadcast(keys) if fits_broadcast(keys) else keys
-    bodies = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body"), F.xxhash64(text).alias("digest"))
-    hits = _read(bodies.select("digest", "body")).select("digest", F.explode(_together(
-        *(windows for n in [WIDTH, *short] for windows in (
-            _template_windows(t, own, F.lit(n)), _plain_windows(w, F.lit(n)))))).alias("x")).select("digest", "x.*")
-    hits.join(keys, "window", "left_semi").distinct().write.parquet(work_folder)
-
-    # Ids may repeat with other texts, so hits belong to the text and not to the id.
-    found = spark.read.parquet(work_folder).groupBy("digest").agg(
-        F.collect_list(F.struct("position", "length", "window")).alias("hits"))
-    compared = (
-        bodies.join(found, "digest").select("doc_id", F.explode(F.flatten(F.transform(
-            F.array(literal_words(F.col("body"))), lambda words: F.transform("hits", lambda h: F.struct(
-                h["window"].alias("window"), F.slice(words, h["position"], h["length"]).alias("doc_words")))))).alias("x"))
-        .select("doc_id", "x.*").join(index, "window")
-        .where(_same_exchange(F.col("doc_words"), F.col("item_words")))
+        items.select("item_id", F.explode(_together(
+            _template_windows(t, w, own, width), *(F.when(width == n, _plain_windows(h, n)) for n in widths))).alias("x"))
+        .groupBy("item_id", "x.window", F.col("x.words").alias("item_words")).agg(F.min("x.position").alias("place"))
     )
-    return compared.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("place").alias("windows"),
-        F.max(F.col("doc_words") == F.col("item_words")).alias("exact"))
+    index = F.broadcast(index) if fits_broadcast(index) else index
+    read = _read(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body")))
+    windows = read.select("doc_id", F.explode(_together(*(found for n in widths for found in (
+        _template_windows(t, w, own, F.lit(n)), _plain_windows(h, n))))).alias("x")).select("doc_id", "x.window", "x.words")
+    plain = F.col("words").isNull()
+    shared = windows.join(index, "window").where(plain | _same_exchange(F.col("words"), F.col("item_words")))
+    return shared.groupBy("doc_id", "item_id").agg(
+        F.count_distinct("place").alias("windows"), F.max(plain | (F.col("words") == F.col("item_words"))).alias("exact"))

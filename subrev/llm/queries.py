@@ -77,8 +77,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item."""
-    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"),
-                                      f"{work_dir(spark, 'leaks')}/hits")
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Look-alikes of Latin letters in Cyrillic and Greek, and digits and signs written for letters.
@@ -101,7 +101,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, ma
     Candidates are word beginnings seen in at least ``min_support`` toxic documents
     and far more often there than elsewhere. The lexicon takes, one after the other,
     the candidate that explains most toxic documents not yet explained, so words that
-    merely occur along with an insult stay out. NULL labels, ids and texts are left
+    merely occur along with an insult stay out. The ``max_candidates`` with most toxic
+    documents are weighed against each other, so that this step is bounded too. NULL labels, ids and texts are left
     out; of repeated labels the highest counts. Without toxic examples the lexicon is
     empty and every score is low.
     """
@@ -186,17 +187,18 @@ def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 0.01) -> tuple[float, fl
     return tuple(float(v) for v in w)
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``keep`` columns plus ``score`` from 0 to 1; NULL texts count as empty, repeated rows stay."""
-    kept = docs.select(*keep)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema) + ", score double"
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def toxicity_of(text: Column, lexicon: Lexicon) -> Column:
+    """The score of a text, from 0 to 1; a NULL text counts as empty. Only the text itself goes through Python."""
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = lexicon.automaton()
-        for batch in batches:
-            texts = batch.pop("_text").fillna("")
+        for texts in batches:
             weight = np.array([hit_weight(automaton, t) for t in texts], float)
             words = np.array([t.count(" ") + 1 for t in texts], float)
-            yield batch.assign(score=lexicon.score(weight, words) if len(batch) else [])
+            yield pd.Series(lexicon.score(weight, words) if len(texts) else [], dtype=float)
 
-    return docs.select(*keep, docs[text].alias("_text")).mapInPandas(score, schema)
+    return F.pandas_udf(score, "double")(F.coalesce(text, F.lit("")))
+
+
+def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keep`` columns plus ``score``; repeated rows stay, and an empty table gives an empty result."""
+    return docs.select(*keep, toxicity_of(F.col(text), lexicon).alias("score"))

@@ -32,3 +32,21 @@ def test_toxic_documents_go_and_clean_ones_stay(spark, monkeypatch):
     doubtful = toxicity.Lexicon({}, (-0.4, 0.0, 0.0))  # gives every text a score of 0.4
     monkeypatch.setattr(toxicity, "learn_lexicon", lambda *_: doubtful)
     assert corpus_pipeline.drop_toxic(spark, clean, sf_dir("sf0.01")).count() == 0
+
+
+def test_other_columns_and_short_items(spark):
+    # Made-up rows: columns named like those that the operators add, a credential, and a benchmark item of one word.
+    names = ["score", "_text", "blob", "secrets", "_row", "row", "doc", "others", "component_id", "body", "found"]
+    rows = [(1, "Yes, the old captain sailed north", *names), (2, "password=hunter22 and nothing more", *names), (3, None, *names)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", *(f"{n} string" for n in names)]))
+    folder = work_dir(spark, "pipeline-test")
+    spark.createDataFrame([(5, "Yes"), (6, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    want = [*map(tuple, rows)]
+    want[1] = (2, "[SECRET] and nothing more", *names)
+    for given, result in ((docs, want), (docs.limit(0), [])):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            given = stage(spark, given, folder)
+            assert given.columns == docs.columns
+        assert sorted(map(tuple, given.collect()), key=str) == result
+        assert corpus_pipeline.tokenize(spark, given, folder).count() == len(result)

@@ -178,7 +178,7 @@ def test_leaks_with_other_values(spark):
     other = "He said: yesterday Maria bought 7 apples for 9 euros and gave 7 apples to her friend Tom before walking home. End"
     docs = odd_documents(spark, [*ODD_TEXTS, f"Before. {item} After.", other, "Nothing of this is in any test at all, honestly, not one bit."])
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
-    found = decontamination.find_leaks(docs, benchmark, f"{work_dir(spark, 'leak-test')}/hits").collect()
+    found = decontamination.find_leaks(docs, benchmark).collect()
     n = len(ODD_TEXTS)
     assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(n, 7, True), (n + 1, 7, False)}
 
@@ -186,7 +186,7 @@ def test_leaks_with_other_values(spark):
 def leaks(spark, texts, items):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    found = decontamination.find_leaks(docs, benchmark, f"{work_dir(spark, 'leak-test')}/hits").collect()
+    found = decontamination.find_leaks(docs, benchmark).collect()
     return {(r.doc_id, r.item_id, r.exact) for r in found}
 
 
