@@ -2,8 +2,8 @@
 
 One classifier sees the text itself, as frequencies of its words, its characters and
 three-character patterns; the other sees what is known about the page: source, language, length and layout.
-Both start from the same labelled documents. In each round, either one labels the
-unlabelled documents it is surest about for the other. Their outputs are then
+Both start from the same labelled documents. In each round, either one scores all other
+documents and labels those it is surest about for the other. Their outputs are then
 calibrated on labelled documents that neither was fitted on, and combined into one
 score for every document.
 """
@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subrev.session import work_dir
+
 # Kinds of bytes that patterns are made of: other signs, space, line break, vowel,
 # consonant, capital, digit, sentence mark, other punctuation, non-ASCII.
 KINDS = np.zeros(256, np.int64)
@@ -27,6 +29,7 @@ for _kind, _bytes in enumerate((b" \t", b"\r\n", b"aeiou", b"bcdfghjklmnpqrstvwx
     KINDS[list(_bytes)] = _kind
 NAME_SLOTS = 64
 GRAM_SLOTS = 1024  # for words and pairs of words, and as many for characters in a row
+SURE = np.log(9)  # a label is handed over only where it is right nine times in ten, by held-back labels
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,13 +72,12 @@ def page_view(text: str, source: str | None, lang: str | None) -> np.ndarray:
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> np.ndarray:
     """Weights, the constant last, with both classes counting the same."""
-    x = np.c_[x, np.ones(len(x), np.float32)]
     weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
-    w = ahead = np.zeros(x.shape[1])
-    rate = 4 / max(float((weight * np.einsum("ij,ij->i", x, x)).sum()), 1e-9)
+    w = ahead = np.zeros(x.shape[1] + 1)
+    rate = 4 / max(float((weight * (np.einsum("ij,ij->i", x, x) + 1)).sum()), 1e-9)
     for step in range(steps):  # accelerated gradient descent
-        p = 1 / (1 + np.exp(-(x @ ahead.astype(x.dtype)).clip(-30, 30)))
-        new = ahead - rate * (x.T @ (weight * (p - y)).astype(x.dtype) + penalty * ahead)
+        off = weight * (1 / (1 + np.exp(-logit(x, ahead.astype(x.dtype)).clip(-30, 30))) - y)
+        new = ahead - rate * (np.r_[x.T @ off.astype(x.dtype), off.sum()] + penalty * ahead)
         ahead, w = new + step / (step + 3) * (new - w), new
     return w
 
@@ -90,73 +92,94 @@ class QualityModel:
     page: np.ndarray
     combined: np.ndarray  # for the two classifiers' outputs
 
-    def score(self, texts: np.ndarray, pages: np.ndarray) -> np.ndarray:
-        both = np.stack([logit(texts, self.text), logit(pages, self.page)], 1)
-        return 1 / (1 + np.exp(-logit(both, self.combined).clip(-30, 30)))
-
-
-def co_train(texts: np.ndarray, pages: np.ndarray, label: np.ndarray, rounds: int = 4, share: float = 0.05) -> QualityModel:
-    """``label`` is 1, 0, or -1 for unlabelled rows. Each round, each classifier hands
-    over the ``share`` of unlabelled rows it is surest about, in the labels' proportion."""
-    labelled = np.flatnonzero(label >= 0)
-    calibrating = labelled[::4]
-    views, given = (texts, pages), [label.copy(), label.copy()]
-    for own in given:
-        own[calibrating] = -1
-    good = float((label[labelled] == 1).mean())
-    free = label < 0
-    for step in range(rounds + 1):
-        models = [fit_logistic(view[own >= 0], own[own >= 0]) for view, own in zip(views, given, strict=True)]
-        if step == rounds:
-            break
-        for k in (0, 1):
-            sure, other = logit(views[k], models[k]), given[1 - k]
-            left = np.flatnonzero(free & (other < 0))
-            left = left[np.argsort(sure[left], kind="stable")]
-            count = int(share * free.sum())
-            low, high = int(count * (1 - good)), int(count * good)
-            bad, fine = left[:low], left[max(len(left) - high, 0):]
-            other[bad[sure[bad] < 0]] = 0
-            other[fine[sure[fine] > 0]] = 1
-    both = np.stack([logit(view, model) for view, model in zip(views, models, strict=True)], 1)[calibrating]
-    return QualityModel(*models, fit_logistic(both, label[calibrating], penalty=1e-3))
-
-
-def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, max_unlabelled: int = 10_000) -> QualityModel:
-    """Fit on at most ``max_labelled`` labelled and ``max_unlabelled`` other documents,
-    chosen by the hash of their id. Both kinds of label must occur. NULL labels and
-    ids are left out; of repeated labels the highest counts."""
+
+def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, max_exchanged: int = 2_000,
+                  rounds: int = 2, share: float = 0.05) -> QualityModel:
+    """Co-train on the labelled documents and on what the classifiers are surest about among all others.
+
+    In each round both classifiers score every document without a label. The ``share``
+    of them that a classifier is surest about, in the labels' proportion, gets labels for
+    the other one, unless labels held back for calibration show that it errs too often. Fitting is what is bounded: it takes about ``max_labelled`` labelled
+    documents and ``max_exchanged`` more per classifier and round, drawn by a hash of their id.
+
+    NULL labels and ids are left out; of repeated labels the highest counts. Without any
+    labelled document the model scores every text 0.5.
+    """
+    spark = docs.sparkSession
+    docs = docs.select("doc_id", "text", "source", "lang").where("doc_id is not null")
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(
         F.max("quality").cast("int").alias("label"))
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    other = docs.select("doc_id").where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti")
-    other = other.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_unlabelled).withColumn("label", F.lit(-1))
+    _, label, texts, pages = _views(docs, _drawn(known, max_labelled, 0))
+    if not len(label):
+        return QualityModel(np.zeros(texts.shape[1] + 1), np.zeros(pages.shape[1] + 1), np.zeros(3))
+    calibrating = np.arange(len(label)) % 4 == 0
+    held = texts[calibrating], pages[calibrating], label[calibrating]
+    good = float((label == 1).mean())
+    views, given = [texts[~calibrating], pages[~calibrating]], [label[~calibrating]] * 2
+    del texts, pages
 
+    for step in range(rounds + 1):
+        models = [fit_logistic(view, own) for view, own in zip(views, given, strict=True)]
+        if step == rounds:
+            break
+        target = f"{work_dir(spark, 'co-training')}/scores"
+        _score(docs, *models).join(known.select("doc_id"), "doc_id", "left_anti").write.parquet(target)
+        scores = spark.read.parquet(target)
+        ends = scores.agg(*(F.percentile_approx(name, [share * (1 - good), 1 - share * good], 10_000) for name in ("text", "page"))).first()
+        for k, name in enumerate(("text", "page")):
+            slope, constant = fit_logistic(logit(held[k], models[k])[:, None], held[2], penalty=1e-3)
+            if ends[k] is None or slope <= 0:  # nothing to label, or a view that says nothing about quality
+                continue
+            low, high = min(ends[k][0], (-SURE - constant) / slope), max(ends[k][1], (SURE - constant) / slope)
+            sure = F.when(F.col(name) <= low, 0).when(F.col(name) >= high, 1)
+            chosen = scores.select("doc_id", sure.alias("label")).where("label is not null").dropDuplicates(["doc_id"])
+            _, label, *new = _views(docs, _drawn(chosen, max_exchanged, step + 1))
+            other = 1 - k
+            views[other] = np.concatenate([views[other], new[other]])
+            given[other] = np.concatenate([given[other], label])
+    both = np.stack([logit(view, model) for view, model in zip(held, models, strict=False)], 1)
+    return QualityModel(*models, fit_logistic(both, held[2], penalty=1e-3))
+
+
+def _drawn(rows: DataFrame, count: int, draw: int) -> DataFrame:
+    """About ``count`` rows, those with the smallest hashes of ``doc_id``; all if there are fewer."""
+    fraction = min(count / max(rows.count(), 1), 1.0)
+    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(draw)), F.lit(1 << 20)) < int(fraction * (1 << 20)))
+
+
+def _batch_views(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    rows = list(zip(batch["text"].fillna(""), batch["source"], batch["lang"], strict=True))
+    return np.stack([text_view(t) for t, _, _ in rows]), np.stack([page_view(*r) for r in rows])
+
+
+def _views(docs: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, ...]:
+    """Ids, labels and both views of a bounded choice of documents, in the order of their ids."""
     def view(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = list(zip(batch["text"].fillna(""), batch["source"], batch["lang"], strict=True))
+        for batch in (b.iloc[k:k + 500] for b in batches for k in range(0, len(b), 500)):
+            texts, pages = _batch_views(batch)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
-                                "t": [text_view(t).astype(np.float16).tobytes() for t, _, _ in rows],
-                                "p": [page_view(*r).tobytes() for r in rows]})
+                                "t": [t.astype(np.float16).tobytes() for t in texts], "p": [p.tobytes() for p in pages]})
 
-    sample = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(known.unionByName(other)), "doc_id")
-    rows = sample.mapInPandas(view, "doc_id bigint, label int, t binary, p binary").collect()
-    rows.sort(key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.t))
-    texts, pages = (np.stack([np.frombuffer(r[k], kind) for r in rows]) for k, kind in (("t", np.float16), ("p", np.float32)))
-    label = np.array([r.label for r in rows])
-    del rows
-    return co_train(texts.astype(np.float32), pages, label)
+    found = docs.join(F.broadcast(chosen), "doc_id").mapInPandas(view, "doc_id bigint, label int, t binary, p binary").toArrow()
+    order = np.lexsort((found["label"].to_numpy(), found["doc_id"].to_numpy()))
+    empty = text_view("").size, page_view("", None, None).size
+    texts, pages = (np.frombuffer(b"".join(found[name].to_pylist()), kind).reshape(-1, width)[order].astype(np.float32)
+                    for name, kind, width in (("t", np.float16, empty[0]), ("p", np.float32, empty[1])))
+    return found["doc_id"].to_numpy()[order], found["label"].to_numpy()[order], texts, pages
+
+
+def _score(docs: DataFrame, text: np.ndarray, page: np.ndarray) -> DataFrame:
+    """``doc_id`` and the outputs of both classifiers for every row; NULL texts count as empty."""
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (b.iloc[k:k + 500] for b in batches for k in range(0, len(b), 500)):
+            texts, pages = _batch_views(batch)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": logit(texts, text), "page": logit(pages, page)})
+
+    return docs.select("doc_id", "text", "source", "lang").mapInPandas(score, "doc_id bigint, text double, page double")
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` from 0 to 1 for every row; NULL texts count as empty."""
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for low in range(0, len(batch), 1000):
-                part = batch.iloc[low:low + 1000]
-                texts = part["text"].fillna("").tolist()
-                pages = [page_view(*r) for r in zip(texts, part["source"], part["lang"], strict=True)]
-                yield pd.DataFrame({"doc_id": part["doc_id"],
-                                    "score": model.score(np.stack([text_view(t) for t in texts]), np.stack(pages))})
-
-    return docs.select("doc_id", "text", "source", "lang").mapInPandas(score, "doc_id bigint, score double")
+    text, page, constant = (F.lit(float(w)) for w in model.combined)
+    return _score(docs, model.text, model.page).select(
+        "doc_id", (1 / (1 + F.exp(-(F.col("text") * text + F.col("page") * page + constant)))).alias("score"))
