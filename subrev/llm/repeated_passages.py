@@ -7,7 +7,7 @@ windows join up, so what is removed are the longest repeats, from ``WINDOW`` wor
 1. Seeds. The smallest hash of ``SEED_WORDS`` words within a window is its seed.
    It depends on the window's words alone, so equal windows have equal seeds, and
    neighbouring windows mostly share one: there is a seed for about every eighth word.
-2. Extension. A seed carries short hashes of its windows, which reach as far as
+2. Extension. A seed carries the hashes of its windows, which reach as far as
    possible to both sides. Seeds are sorted by hash, place after place, so equal
    windows meet in one batch, whatever their number. Only the seeds at both ends of
    a batch may go on in the next one; their windows are compared in a second step.
@@ -31,12 +31,11 @@ from subrev.session import work_dir
 
 WINDOW = 20
 SEED_WORDS = 5
-HASH_BYTES = 5  # per window; windows are compared only where the 64-bit hashes of their seeds agree
 REMEMBERED = 400_000  # word hashes per worker; a full table starts again
 SEEDS_AT_ONCE = 20_000
 
 _BASE = 0x9E3779B97F4A7C15
-_SEEDS = "seed bigint, id bigint, version bigint, start int, windows binary"
+_SEEDS = "seed bigint, id bigint, version bigint, start int, windows array<bigint>"
 _REPEATS = "id bigint, version bigint, first int, end int, window bigint"
 
 
@@ -96,13 +95,12 @@ def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [find_seeds(t.as_py() or b"") for t in batch.column(2)]
         row = np.repeat(np.arange(len(found)), [len(s) for s, _, _ in found])
         lengths = np.concatenate([np.diff(np.r_[first, len(w)]) if len(w) else first for _, first, w in found]).astype(np.int64)
-        ends = np.r_[0, np.cumsum(lengths * HASH_BYTES)].astype(np.int32)
-        windows = np.concatenate([w for _, _, w in found]).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+        windows = np.concatenate([w for _, _, w in found]).view(np.int64)
         yield pa.RecordBatch.from_arrays([
             pa.array(np.concatenate([s for s, _, _ in found]).view(np.int64)),
             *(batch.column(k).take(pa.array(row)) for k in (0, 1)),
             pa.array(np.concatenate([first for _, first, _ in found]).astype(np.int32)),
-            pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(windows)]),
+            pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32)), pa.array(windows)),
         ], ["seed", "id", "version", "start", "windows"])
 
 
@@ -114,13 +112,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in (b.slice(k, SEEDS_AT_ONCE) for b in batches for k in range(0, b.num_rows, SEEDS_AT_ONCE)):
         seed, doc, version, start = (batch.column(k).to_numpy() for k in range(4))
-        held = batch.column(4).to_pylist()
-        counts = np.array([len(h) // HASH_BYTES for h in held])
-        hashes = np.zeros((int(counts.sum()), 8), np.uint8)
-        hashes[:, :HASH_BYTES] = np.frombuffer(b"".join(held), np.uint8).reshape(-1, HASH_BYTES)
+        counts = batch.column(4).value_lengths().to_numpy()
+        window = batch.column(4).flatten().to_numpy()
         row = np.repeat(np.arange(len(seed)), counts)
         place = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        window = _mix(hashes.view(np.uint64).ravel() * np.uint64(_BASE) + seed.view(np.uint64)[row])
 
         order = np.argsort(window, kind="stable")  # the earliest place of equal windows stays in front
         new = np.r_[True, np.diff(window[order]) != 0]
@@ -137,7 +132,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             pa.array(doc[row[at]]), pa.array(version[row[at]]), pa.array(place[at].astype(np.int32)),
             pa.array((place[np.r_[ends, open_]] + WINDOW).astype(np.int32)),
-            pa.array(window[at].view(np.int64), mask=np.arange(len(at)) < len(begins)),
+            pa.array(window[at], mask=np.arange(len(at)) < len(begins)),
         ], ["id", "version", "first", "end", "window"])
 
 
