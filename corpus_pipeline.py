@@ -21,42 +21,48 @@ from pyspark.sql import functions as F
 from subrev.llm import bpe, decontamination, near_duplicates, secret_scan, toxicity
 from subrev.session import work_dir
 
+ITEM_WORDS = 3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     lexicon = toxicity.learn_lexicon(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.score_toxicity(docs, lexicon, keep=tuple(docs.columns)).where(
-        F.col("score") < toxicity.TOXIC_FROM).select(*docs.columns)
+    return docs.where(toxicity.toxicity_of(F.col("text"), lexicon) < toxicity.TOXIC_FROM)
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a unique ``_row``, since ids may repeat or be NULL. Written once, so that numbers stay."""
+    """``row``, a unique number, since ids may repeat or be NULL, and ``doc`` with all columns of the document.
+
+    Written once, so that numbers stay."""
     target = f"{work_dir(spark, 'numbered')}/rows"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(target)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(target)
     return spark.read.parquet(target)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without words are linked with nothing and stay. A row without an id stays only if its group has no id."""
     rows = _numbered(spark, docs)
-    groups = near_duplicates.near_duplicate_groups(rows, doc_id="_row").withColumnRenamed("doc_id", "_row")
-    shared = groups.where("component_id <> _row").select("component_id").distinct()
-    members = groups.join(shared, "component_id").select("component_id", "_row").join(rows.select("_row", "doc_id"), "_row")
+    groups = near_duplicates.near_duplicate_groups(rows.select("row", "doc.text"), doc_id="row").withColumnRenamed("doc_id", "row")
+    shared = groups.where("component_id <> row").select("component_id").distinct()
+    members = groups.join(shared, "component_id").select("component_id", "row").join(rows.select("row", "doc.doc_id"), "row")
     first = members.groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("first"))
-    spare = members.join(first, "component_id").where("_row <> first").select("_row")
-    return rows.join(spare, "_row", "left_anti").select(*docs.columns)
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("first"))
+    spare = members.join(first, "component_id").where("row <> first").select("row")
+    return rows.join(spare, "row", "left_anti").select("doc.*")
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Benchmark items of fewer than ``ITEM_WORDS`` words, such as "Yes", say nothing about a document and are left out."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    items = items.where(F.size(decontamination.literal_words(F.col("text"))) >= ITEM_WORDS)
     rows = _numbered(spark, docs)
-    leaks = decontamination.find_leaks(rows, spark.read.parquet(f"{folder}/benchmark.parquet"),
-                                       f"{work_dir(spark, 'leaks')}/hits", doc_id="_row")
-    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    leaks = decontamination.find_leaks(rows.select("row", "doc.text"), items, doc_id="row")
+    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    found = secret_scan.scan_versions(docs, f"{work_dir(spark, 'blob-ledger')}/ledger", path="doc_id")
-    return secret_scan.redact_secrets(found).select(*docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    held = docs.select(F.struct(*others).alias("others"), "doc_id", "text")
+    found = secret_scan.scan_versions(held, f"{work_dir(spark, 'blob-ledger')}/ledger", path="doc_id")
+    return secret_scan.redact_secrets(found).select("others.*", "text").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
