@@ -10,15 +10,19 @@ proportion to the data merged. One writer at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from subrev.operators.dedup import first_per_key
 from subrev.sources.publish import committed_versions, current_path, publish
 
-# More files than this are folded even if they are small.
-MAX_FILES = 1000
+# Batches are folded once they outgrow the base and this size, or come to this many files.
+LEAST_FOLDED_BYTES = 64 << 20
+MAX_FILES = 8000
+WRITES_AT_ONCE = 8
 
 
 class LatestVersionTable:
@@ -45,12 +49,18 @@ class LatestVersionTable:
         summary = fs.getContentSummary(folder)
         return summary.getLength(), summary.getFileCount()
 
-    def merge(self, batch: DataFrame) -> None:
-        """Merge one batch. If this stops halfway, merging the batch again completes it."""
-        base, batches = self._state()
-        batch.write.mode("append").parquet(batches)
-        size, files = self._size(batches)
-        if size > self._size(base)[0] or files > MAX_FILES:
+    def merge(self, *batches: DataFrame) -> None:
+        """Merge batches, each in a write of its own; several are written side by side.
+        If this stops halfway, merging them again completes it."""
+        base, target = self._state()
+
+        def append(batch: DataFrame) -> None:
+            batch.write.parquet(f"{target}/{uuid.uuid4().hex}")
+
+        with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+            list(pool.map(append, batches))
+        size, files = self._size(target)
+        if size > max(self._size(base)[0], LEAST_FOLDED_BYTES) or files > MAX_FILES:
             self.compact()
 
     def compact(self) -> None:
@@ -64,4 +74,4 @@ class LatestVersionTable:
         paths = [p for p in (base, batches) if self._size(p)[1]]
         if not paths:
             raise FileNotFoundError(f"nothing merged into {self.root} yet")
-        return first_per_key(self.spark.read.parquet(*paths), self.keys, self.order)
+        return first_per_key(self.spark.read.option("recursiveFileLookup", True).parquet(*paths), self.keys, self.order)
