@@ -21,6 +21,7 @@ target must be a folder that all executors reach through ``pyarrow.fs``.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import struct
 import unicodedata
@@ -42,6 +43,9 @@ BLOCK_IDS = 4096
 PERCENTILE = 98.0
 # Words remembered per Python worker; a full table starts again.
 REMEMBERED = 800_000
+# Characters outside these everyday ranges may be of another kind, or have another small
+# letter, in the tables of ``tokenizers`` than in Python's.
+RARE = regex.compile(r"[^\x00-\u024F\u0391-\u03C9\u0400-\u045F\u2010-\u2027\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FA5\uAC00-\uD7A3]")
 
 
 def pack_bits(values: np.ndarray, width: int) -> bytes:
@@ -108,7 +112,7 @@ class WordEncoder(dict):
 
     Words are normalised and cut into pieces here, and each distinct piece is
     merged once by the ``tokenizers`` model. Words that may spell out a special
-    token go through the whole tokenizer.
+    token or hold rare characters go through the whole tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -121,7 +125,7 @@ class WordEncoder(dict):
         self.pieces = regex.compile(steps[0]["pattern"]["Regex"]).findall
 
     def __missing__(self, word: str) -> bytes:
-        if "<|" in word:
+        if "<|" in word or not word.isascii() and RARE.search(word):
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         else:
             plain = word.lower() if word.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", word)))
@@ -136,7 +140,7 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-_LOADED: dict[int, WordEncoder] = {}
+_LOADED: dict[str, WordEncoder] = {}
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, target: str, end_id: int, doc_id: str = "doc_id",
@@ -154,7 +158,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, target: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _LOADED.get(len(definition.value)) or _LOADED.setdefault(len(definition.value), WordEncoder(definition.value))
+        key = hashlib.sha256(definition.value.encode()).hexdigest()
+        words = _LOADED[key] if key in _LOADED else _LOADED.setdefault(key, WordEncoder(definition.value))
         order = TaskContext.get().partitionId()
         store, folder = fs.FileSystem.from_uri(target)
         name, draft = f"{order:06d}.tids", f"{folder}/.{order:06d}-{uuid.uuid4().hex}"
@@ -196,7 +201,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, target: str, end_id:
 
     if files is None:
         files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).repartitionByRange(
+    named = F.coalesce(F.col(doc_id).cast("long"), F.raise_error(F.lit("a document without an id can't be filed")).cast("long"))
+    ordered = docs.select(named.alias("doc_id"), F.col(text).alias("text")).repartitionByRange(
         files, "doc_id").sortWithinPartitions("doc_id", "text")
     manifest = ordered.mapInArrow(write, "file string, position int, n_docs bigint, n_ids bigint")
     manifest.write.mode("overwrite").parquet(f"{target}/manifest")
@@ -231,7 +237,8 @@ def read_token_files(spark: SparkSession, target: str) -> DataFrame:
                         "n_tokens": pa.array(held.lengths[k:stop].astype(np.int64)),
                         "token_ids": pa.array(cut, pa.binary())})
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.tids").load(target) if before else (
+    # Files of an earlier, longer write may still lie there.
+    files = spark.read.format("binaryFile").load([f"{target}/{name}" for name in before]) if before else (
         spark.createDataFrame([], "path string, content binary"))
     return files.select("path", "content").mapInArrow(
         read, "doc_id bigint, start bigint, n_tokens bigint, token_ids binary")

@@ -122,6 +122,14 @@ def test_word_by_word_encoding_equals_whole(text):
     assert whole[0].encode(text) == np.array(whole[1].encode_ordinary(text), "<u4").tobytes()
 
 
+def test_every_character_is_encoded_like_the_library():
+    word = _encoders()[0]
+    for c in map(chr, [*range(1, 0xD800), *range(0xE000, 0x20000)]):
+        for text in (c, f"a{c}b"):
+            got = np.frombuffer(word.encode(text), "<u4").tolist()
+            assert got == word.tokenizer.encode(text, add_special_tokens=False).ids, hex(ord(c))
+
+
 _MADE = []
 
 
@@ -156,6 +164,11 @@ def test_token_files_in_order(spark):
         want = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         assert (np.frombuffer(row.token_ids, "<u4").tolist(), row.start) == (want, at)
         at += len(want)
+    token_files.write_token_files(odd_documents(spark, ["only one"]), path, target, 2, files=1)
+    assert [(r.doc_id, r.start) for r in token_files.read_token_files(spark, target).collect()] == [(0, 0)]
+    nameless = spark.createDataFrame([(None, "text")], "doc_id long, text string")
+    with pytest.raises(Exception, match="without an id"):
+        token_files.write_token_files(nameless, path, work_dir(spark, "token-test"), 2)
     empty = work_dir(spark, "token-test")
     token_files.write_token_files(odd_documents(spark, []), path, empty, 2)
     assert token_files.read_token_files(spark, empty).count() == 0
