@@ -18,28 +18,37 @@ def feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: in
             .option("latestFirst", "false").option("recursiveFileLookup", "true").parquet(path))
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Record one micro-batch's output; a replayed batch keeps its first committed output."""
-    publish(df, f"{root}/batch-{batch_id:012d}", "0")
+def run_id(spark: SparkSession) -> str:
+    """The id of the stream whose micro-batch is being handled; it lasts as long as its progress folder."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
+def write_batch(df: DataFrame, root: str, run: str, batch_id: int) -> None:
+    """Record one micro-batch's output; a replayed batch keeps its first committed output.
+
+    Batch numbers begin anew with new progress, so they count only within their run.
+    """
+    publish(df, f"{root}/{run}.{batch_id:012d}", "0")
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[tuple[str, int, str]]:
+    """Run, number and folder of every committed micro-batch."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
     out = []
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
-        if name.startswith("batch-") and committed_versions(spark, f"{root}/{name}"):
-            out.append((int(name[len("batch-"):]), current_path(spark, f"{root}/{name}")))
+        run, _, number = name.rpartition(".")
+        if run and committed_versions(spark, f"{root}/{name}"):
+            out.append((run, int(number), current_path(spark, f"{root}/{name}")))
     return sorted(out)
 
 
-def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """Union of the committed batch outputs (only batches before ``before`` if given)."""
-    paths = [p for b, p in committed_batches(spark, root) if before is None or b < before]
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Union of the committed batch outputs."""
+    paths = [path for _, _, path in committed_batches(spark, root)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

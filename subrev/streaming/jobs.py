@@ -12,7 +12,7 @@ from subrev.operators.ranking import max_before
 from subrev.plans import intermediate, marts, staging
 from subrev.sources.publish import publish, read_current
 from subrev.sources.upsert import LatestVersionTable
-from subrev.streaming.feeds import committed_batches, read_batches, write_batch
+from subrev.streaming.feeds import committed_batches, read_batches, run_id, write_batch
 
 
 def _run(query) -> None:
@@ -112,23 +112,26 @@ def late_event_watermark_audit(events: DataFrame, target: str, checkpoint: str,
     "Seen so far" means rows that arrived strictly earlier: earlier micro-batches
     (their maximum is kept in a committed state log) and, within a batch, rows
     with a smaller arrival time. Each batch's counts are committed once, so a
-    replayed batch is not counted twice.
+    replayed batch is not counted twice. A run with new progress adds its events to
+    those of the target, so it must read a feed that the target has not seen.
     """
     def audit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Each batch's state already folds in all earlier ones, so the latest suffices.
-        earlier_states = [p for b, p in committed_batches(spark, f"{target}/state") if b < batch_id]
-        prior = spark.read.parquet(earlier_states[-1]).first()["max_event_date"] if earlier_states else None
+        run = run_id(spark)
+        # Each batch's state already folds in all earlier ones of its run, so the latest of every run suffices.
+        latest_states = {r: path for r, b, path in committed_batches(spark, f"{target}/state") if r != run or b < batch_id}
+        prior = (spark.read.parquet(*latest_states.values()).agg(F.max("max_event_date")).first()[0]
+                 if latest_states else None)
         rows = max_before(batch, "loaded_at", "event_date", "seen")
         latest = F.greatest(F.col("seen"), F.lit(prior).cast("date"))
         behind = F.col("event_date") < F.date_sub(latest, delay_days)
         counts = rows.groupBy(month_start("event_date").alias("event_month")).agg(
             F.count(F.lit(1)).alias("events"), F.count(F.when(behind, 1)).alias("behind"))
-        write_batch(counts, f"{target}/counts", batch_id)
+        write_batch(counts, f"{target}/counts", run, batch_id)
         state = batch.agg(F.max("event_date").alias("max_event_date")).select(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             F.greatest("max_event_date", F.lit(prior).cast("date")).alias("max_event_date"))
-        write_batch(state, f"{target}/state", batch_id)
+        write_batch(state, f"{target}/state", run, batch_id)
 
     _run(events.writeStream.foreachBatch(audit).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
