@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subrev.plans import (bridge_reports, cash_forecast, customer_reports, event_reports, forecast, lifecycle, month_close,
-                          month_end, orphan_repair, payment_reports, quality, renewals, service_spells, staging, warehouse)
+from subrev.plans import (bridge_reports, cash_forecast, churn_paths, customer_reports, event_reports, forecast,
+                          forecast_ranges, lifecycle, month_close, month_end, orphan_repair, payment_reports, quality,
+                          renewals, service_spells, signup_seasonality as seasonality, staging, warehouse)
 from subrev.sources import csv
 from subrev.sources.publish import publish, read_current
 from subrev.sources.tables import RAW_TABLES
@@ -216,6 +217,10 @@ def signup_trend(spark: SparkSession, folder: str) -> DataFrame:
     return customer_reports.signup_trend(_models(spark, folder).stg_customers)
 
 
+def signup_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonality.signup_seasonality(_models(spark, folder).stg_customers)
+
+
 def customer_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
     return customer_reports.customer_snapshot_as_of(m.stg_customers, m.stg_subscriptions,
@@ -295,6 +300,11 @@ def tier_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return event_reports.tier_transition_matrix(m.int_mrr_movements, m.stg_plans)
 
 
+def churn_path_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return churn_paths.churn_path_patterns(staging.arrived_events(m.raw.subscription_events), m.stg_subscriptions, m.stg_plans)
+
+
 # ---------------------------------------------------------------- lifecycle
 def billing_schedule(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
@@ -409,6 +419,10 @@ def mrr_forecast_12m(spark: SparkSession, folder: str) -> DataFrame:
                                      month_end.mrr_by_tier_month(m.int_subscription_periods))
 
 
+def mrr_forecast_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast_ranges.mrr_forecast_ranges(_models(spark, folder).int_subscription_periods)
+
+
 def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
     return forecast.churn_propensity(m.int_subscription_periods, m.int_mrr_movements,

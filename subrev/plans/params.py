@@ -18,3 +18,5 @@ CHURN_HORIZON_DAYS = 90
 # Cutoff of the cash forecast per customer and the days it looks ahead.
 CASH_CUTOFF = dt.date(2024, 12, 31)
 CASH_HORIZON_DAYS = 180
+# First cutoff whose MRR forecast is held against what came after it.
+FIRST_RANGE_CUTOFF = dt.date(2023, 12, 31)
