@@ -3,7 +3,7 @@
 import random
 
 from subrev.llm.components import connected_components
-from subrev.llm.near_duplicates import near_duplicate_groups
+from subrev.llm.near_duplicates import _shingled, near_duplicate_groups
 from tests.llm.corpus_rows import ODD_TEXTS, odd_documents
 
 
@@ -51,3 +51,11 @@ def test_components_in_one_task_and_by_joins(spark):
     rows = spark.createDataFrame([*links, (None, 3)], "a long, b long")
     for limit in (1000, 0):
         assert {r.node: r.component for r in connected_components(rows, limit).collect()} == want
+
+
+def test_first_shingles_of_copies_are_listed_once(spark):
+    texts = ["one text that was copied word for word many times"] * 50 + ["and one more text that nobody else ever wrote"]
+    docs = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "doc_id long, body binary").coalesce(1)
+    rows = _shingled(docs).collect()
+    assert [r.doc_id for r in rows if r.firsts is not None] == [0, 50]
+    assert len({r["class"] for r in rows}) == 2
