@@ -33,10 +33,24 @@ def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Written once, so that numbers stay."""
     target = f"{work_dir(spark, 'numbered')}/rows"
-    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(target)
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    numbered.write.option("compression", "zstd").parquet(target)
     return spark.read.parquet(target)
 
 
+def _without(rows: DataFrame, spare: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose number is not in ``spare``.
+
+    The numbers to leave out become bitmaps of one bit per row, which every task gets, so no text is shuffled."""
+    bitmaps = spare.groupBy(F.bitmap_bucket_number("row").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("bits"))
+    place = F.bitmap_bit_position("row")
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_spare = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return rows.withColumn("bucket", F.bitmap_bucket_number("row")).join(
+        F.broadcast(bitmaps), "bucket", "left").where(~is_spare).select("doc.*")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without words are linked with nothing and stay. A row without an id stays only if its group has no id."""
     rows = _numbered(spark, docs)
@@ -46,7 +60,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     first = members.groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("first"))
     spare = members.join(first, "component_id").where("row <> first").select("row")
-    return rows.join(spare, "row", "left_anti").select("doc.*")
+    return _without(rows, spare)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,7 +69,7 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     items = items.where(F.size(decontamination.literal_words(F.col("text"))) >= ITEM_WORDS)
     rows = _numbered(spark, docs)
     leaks = decontamination.find_leaks(rows.select("row", "doc.text"), items, doc_id="row")
-    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
+    return _without(rows, leaks.select(F.col("doc_id").alias("row")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

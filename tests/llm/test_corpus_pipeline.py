@@ -21,6 +21,21 @@ def test_rows_with_repeated_and_missing_ids(spark):
     assert sorted(map(tuple, corpus_pipeline.drop_leaked(spark, left, folder).collect()), key=str) == sorted(want, key=str)
 
 
+def test_texts_are_not_shuffled_to_drop_documents(spark):
+    # Made-up texts, half of them copies.
+    docs = spark.range(2000).selectExpr("id AS doc_id", "concat('a made up text about the number ', id % 1000) AS text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in left.collect()) == list(range(1000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "BroadcastHashJoin" in joins[0]
+
+
 def test_toxic_documents_go_and_clean_ones_stay(spark, monkeypatch):
     held = "crc32(cast(cast(doc_id as string) as binary)) % 4 = 2"
     docs, labels = (spark.read.parquet(f"{sf_dir('sf0.01')}/{name}.parquet") for name in ("documents", "labels"))
