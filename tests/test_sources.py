@@ -175,6 +175,26 @@ def test_load_raw_reads_plain_files_and_other_delimiters_in_a_new_catalog(spark)
     assert report.status == "missing" and spark.table("plain_test.plans").count() == 2
 
 
+def test_files_are_split_unless_a_record_spans_lines(spark):
+    # Made-up exports: whole records, a line break in quotes, a stray quote before one, a blank record, a lone carriage return.
+    whole = 'id;name\n1;"a;""b"""\n2;\r\n3;" "\n'
+    for text, lines, want in ((whole, True, 3), ('id;name\n1;"a\nb"\n', False, 1), ('id;name\n5" pipe;"a\nb"\n', False, 1),
+                              ("name\na\n  \n", False, 2), ("id;name\n1;a\rb\n", False, 1)):
+        path = f"{fresh()}/t.csv"
+        with open(path, "w", newline="") as file:
+            file.write(text)
+        assert csv.one_record_per_line(spark, path, ";") is lines
+        assert csv.csv_scan(spark, path, ";").count() == want
+    path = f"{fresh()}/large"
+    csv.csv_export(spark.range(20_000).selectExpr("id", "'made up' AS name").coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    try:
+        assert csv.csv_scan(spark, path).rdd.getNumPartitions() > 1
+        assert csv.csv_scan(spark, path).distinct().count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_fingerprints_tell_tables_apart(spark):
     def of(*rows):
         return fingerprint(spark.createDataFrame(rows, "a string, b string"))
