@@ -1,8 +1,8 @@
 """Data-quality checks. Each returns its violations, so an empty result is a pass.
 
-Every check aggregates before it joins: repeated keys are counted with a
-partial (map-side) aggregation, and child keys are reduced to one row per value
-before they meet the parent keys, so a hot key never travels as many rows.
+Every check is an aggregation: repeated keys are counted with a partial
+(map-side) aggregation, and child keys meet the parent keys as one row per value,
+so a hot key never travels as many rows.
 """
 
 from __future__ import annotations
@@ -40,11 +40,15 @@ def check_accepted_values(df: DataFrame, column: str, accepted: Sequence[str],
 
 
 def check_relationships(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Non-NULL foreign-key values with no parent row, with the child rows holding them."""
-    per_value = (child.filter(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("key_value"))
-                 .agg(F.count(F.lit(1)).alias("n_rows")))
-    parents = parent.select(F.col(pk).alias("key_value")).filter(F.col("key_value").isNotNull()).distinct()
-    return per_value.join(parents, "key_value", "left_anti")
+    """Non-NULL foreign-key values with no parent row, with the child rows holding them.
+
+    Keys of both sides are counted together, so nothing is sorted and each value is held once.
+    """
+    held = child.select(F.col(fk).alias("key_value"), F.lit(1).alias("_child"))
+    known = parent.select(F.col(pk).alias("key_value"), F.lit(0).alias("_child"))
+    counts = held.unionByName(known).filter(F.col("key_value").isNotNull()).groupBy("key_value").agg(
+        F.sum("_child").alias("n_rows"), F.min("_child").alias("_orphan"))
+    return counts.filter(F.col("_orphan") == 1).drop("_orphan")
 
 
 def not_in(values: Sequence[str], column: Column) -> Column:
