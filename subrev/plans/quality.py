@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from subrev.functions import clean_lower
 from subrev.operators import quality as q
-from subrev.operators.lookup import lookup_join
+from subrev.operators.lookup import fits_broadcast
 from subrev.plans import marts
 from subrev.plans.sqlkit import statement
 from subrev.sources.tables import RawTables
@@ -105,9 +105,13 @@ def quality_report(raw: RawTables) -> DataFrame:
 
 
 def _member(df: DataFrame, column: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:
-    """Add ``flag``: the value of ``column`` exists among the parent keys."""
+    """Add ``flag``: the value of ``column`` exists among the parent keys.
+
+    Only the keys are held in memory; the rows pass by them unsorted, however many share a key.
+    """
     keys = parent.select(F.col(pk).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-    joined = lookup_join(df, keys.withColumn(flag, F.lit(True)), F.col(column) == F.col("_pk"), "left")
+    keys = keys.hint("broadcast" if fits_broadcast(keys) else "shuffle_hash").withColumn(flag, F.lit(True))
+    joined = df.join(keys, F.col(column) == F.col("_pk"), "left")
     return joined.drop("_pk").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
