@@ -24,8 +24,10 @@ from pyspark.sql import DataFrame
 # The pattern that cuts a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words and pieces remembered per Python worker; a full table starts again.
+# Words and pieces remembered per Python worker, both together; full tables start again.
 REMEMBERED = 600_000
+# Texts that a worker unpacks at once.
+ROWS_AT_ONCE = 1000
 
 
 def byte_characters() -> list[str]:
@@ -101,7 +103,7 @@ class TextEncoder(dict):
         return b"".join(map(self.known.__getitem__, self.pieces(text)))
 
     def encode(self, text: str) -> bytes:
-        if len(self) > REMEMBERED or len(self.known) > REMEMBERED:
+        if len(self) + len(self.known) > REMEMBERED:
             self.clear()
             self.known.clear()
         first, *rest = text.split(" ")
@@ -113,6 +115,12 @@ class TextEncoder(dict):
             return self._whole(text)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 _LOADED: dict[str, TextEncoder] = {}
 
 
@@ -150,7 +158,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", keep: tupl
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model.value)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [encoder.encode(t) if t else b"" for t in batch.column(batch.num_columns - 1).to_pylist()]
             columns = [*batch.columns[:-1], pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())]
             names = [*batch.schema.names[:-1], "token_ids", "n_tokens"]
@@ -175,7 +183,7 @@ def decode_tokens(encoded: DataFrame, rank_file: str, ids: str = "token_ids", te
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = table.value.__getitem__
-        for batch in batches:
+        for batch in _slices(batches):
             held = batch.column(batch.schema.get_field_index(ids)).to_pylist()
             out = [b"".join(map(token, np.frombuffer(i, "<u4").tolist())) if i is not None else None for i in held]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, text])

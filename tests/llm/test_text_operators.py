@@ -130,6 +130,14 @@ def test_every_character_is_encoded_like_the_library():
             assert got == word.tokenizer.encode(text, add_special_tokens=False).ids, hex(ord(c))
 
 
+def test_remembered_words_and_pieces_are_bounded_together(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 60)
+    encoder = bpe.TextEncoder(bpe.model_from_ranks(bpe.read_ranks(bpe.tokenizer_file(None, "byte_bpe_50k.tiktoken"))))
+    for n in range(200):
+        encoder.encode(f"word w{n}")
+        assert len(encoder) + len(encoder.known) <= 60 + 4
+
+
 _MADE = []
 
 
