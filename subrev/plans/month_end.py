@@ -139,9 +139,18 @@ def logo_churn_rate(periods: DataFrame, movements: DataFrame) -> DataFrame:
                       ratio(churn, at_start).alias("logo_churn_rate"))
 
 
+def with_customer(customer_months: DataFrame, customers: DataFrame, how: str) -> DataFrame:
+    """Customer-months with columns of their customer.
+
+    A customer has dozens of months, so only the customers are held in memory; the months
+    are neither sorted nor kept.
+    """
+    return customer_months.join(customers.hint("shuffle_hash"), "customer_id", how)
+
+
 def mrr_by_country_month(customer_months: DataFrame, customers: DataFrame) -> DataFrame:
     """Customer-month MRR grouped by the customer's country (NULL when unknown)."""
-    joined = customer_months.join(customers.select("customer_id", "country"), "customer_id", "left")
+    joined = with_customer(customer_months, customers.select("customer_id", "country"), "left")
     return joined.groupBy("month", "country").agg(
         F.count(F.when(F.col("mrr") > 0, 1)).cast("bigint").alias("customers"),
         money(F.sum("mrr")).alias("mrr"))

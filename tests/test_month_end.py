@@ -3,7 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
-from subrev.plans.month_end import mrr_point_in_time
+import pytest
+
+from subrev.plans.month_end import mrr_by_country_month, mrr_point_in_time
 
 
 def test_months_before_the_first_month_end_in_force_are_zero(spark):
@@ -14,3 +16,33 @@ def test_months_before_the_first_month_end_in_force_are_zero(spark):
     rows = mrr_point_in_time(periods, (day(2023, 1, 1), day(2023, 3, 1))).orderBy("month").collect()
     assert [(r.month, r.active_subscriptions, r.mrr) for r in rows] == [
         (day(2023, 1, 1), 0, 0), (day(2023, 2, 1), 0, 0), (day(2023, 3, 1), 1, Decimal("20.00"))]
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for tables too large to be copied to every task."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def customer_months(spark):
+    """Customer 3 is unknown; it and customer 1 hold two months."""
+    january, february = dt.date(2023, 1, 1), dt.date(2023, 2, 1)
+    return spark.createDataFrame(
+        [(1, january, Decimal("10.00")), (1, february, Decimal("30.00")), (2, january, Decimal("0.00")),
+         (3, january, Decimal("5.00")), (3, february, Decimal("5.00"))], "customer_id long, month date, mrr decimal(38,2)")
+
+
+def months_are_sorted(df):
+    return "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_country_months_are_not_sorted_for_the_lookup(spark, large_tables):
+    customers = spark.createDataFrame([(1, "DE"), (2, "DE")], "customer_id long, country string")
+    found = mrr_by_country_month(customer_months(spark), customers)
+    assert not months_are_sorted(found)
+    assert {(r.month.month, r.country, r.customers, r.mrr) for r in found.collect()} == {
+        (1, "DE", 1, 10), (2, "DE", 1, 30), (1, None, 1, 5), (2, None, 1, 5)}
