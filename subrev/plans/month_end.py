@@ -159,7 +159,7 @@ def mrr_by_country_month(customer_months: DataFrame, customers: DataFrame) -> Da
 def mrr_by_channel_month(customer_months: DataFrame, customers: DataFrame) -> DataFrame:
     """Customer-month MRR grouped by acquisition channel as staged ('unknown' when
     missing, NULL when the customer is unknown), to compare funnels by revenue in force."""
-    joined = customer_months.join(customers.select("customer_id", "acquisition_channel"), "customer_id", "left")
+    joined = with_customer(customer_months, customers.select("customer_id", "acquisition_channel"), "left")
     return joined.groupBy("month", "acquisition_channel").agg(
         F.count(F.when(F.col("mrr") > 0, 1)).cast("bigint").alias("paying_customers"),
         money(F.sum("mrr")).alias("mrr"))

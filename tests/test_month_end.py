@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from subrev.plans.month_end import mrr_by_country_month, mrr_point_in_time
+from subrev.plans.month_end import mrr_by_channel_month, mrr_by_country_month, mrr_point_in_time
 
 
 def test_months_before_the_first_month_end_in_force_are_zero(spark):
@@ -46,3 +46,11 @@ def test_country_months_are_not_sorted_for_the_lookup(spark, large_tables):
     assert not months_are_sorted(found)
     assert {(r.month.month, r.country, r.customers, r.mrr) for r in found.collect()} == {
         (1, "DE", 1, 10), (2, "DE", 1, 30), (1, None, 1, 5), (2, None, 1, 5)}
+
+
+def test_channel_months_are_not_sorted_for_the_lookup(spark, large_tables):
+    customers = spark.createDataFrame([(1, "ads"), (2, "ads")], "customer_id long, acquisition_channel string")
+    found = mrr_by_channel_month(customer_months(spark), customers)
+    assert not months_are_sorted(found)
+    assert {(r.month.month, r.acquisition_channel, r.paying_customers, r.mrr) for r in found.collect()} == {
+        (1, "ads", 1, 10), (2, "ads", 1, 30), (1, None, 1, 5), (2, None, 1, 5)}
