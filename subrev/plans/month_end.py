@@ -171,7 +171,7 @@ def cohort_retention(cohorts: DataFrame, customer_months: DataFrame, last: dt.da
              .groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size")))
     grid = sizes.select("cohort_month", "cohort_size", F.explode(F.sequence(
         F.col("cohort_month"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    kept = (customer_months.join(cohorts.select("customer_id", "cohort_month"), "customer_id")
+    kept = (with_customer(customer_months, cohorts.select("customer_id", "cohort_month"), "inner")
             .groupBy("cohort_month", "month")
             .agg(F.count(F.lit(1)).alias("retained_customers"), F.sum("mrr").alias("mrr")))
     out = grid.join(kept, ["cohort_month", "month"], "left")

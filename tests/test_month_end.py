@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from subrev.plans.month_end import mrr_by_channel_month, mrr_by_country_month, mrr_point_in_time
+from subrev.plans.month_end import cohort_retention, mrr_by_channel_month, mrr_by_country_month, mrr_point_in_time
 
 
 def test_months_before_the_first_month_end_in_force_are_zero(spark):
@@ -54,3 +54,13 @@ def test_channel_months_are_not_sorted_for_the_lookup(spark, large_tables):
     assert not months_are_sorted(found)
     assert {(r.month.month, r.acquisition_channel, r.paying_customers, r.mrr) for r in found.collect()} == {
         (1, "ads", 1, 10), (2, "ads", 1, 30), (1, None, 1, 5), (2, None, 1, 5)}
+
+
+def test_retained_months_are_not_sorted_for_the_lookup(spark, large_tables):
+    january = dt.date(2023, 1, 1)
+    cohorts = spark.createDataFrame([(1, january), (2, january)], "customer_id long, cohort_month date")
+    found = cohort_retention(cohorts, customer_months(spark), dt.date(2023, 2, 1))
+    # The few totals per cohort and month may still be sorted.
+    assert "ShuffledHashJoin [customer_id" in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.months_since_signup, r.cohort_size, r.retained_customers, r.mrr) for r in found.collect()} == {
+        (0, 2, 2, 10), (1, 2, 1, 30)}
