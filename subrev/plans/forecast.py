@@ -8,6 +8,7 @@ features known at a cutoff, trained on earlier cutoffs labelled the same way.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
@@ -22,6 +23,7 @@ from subrev.functions.numeric import money
 from subrev.operators.lookup import lookup_join
 from subrev.plans import lifecycle
 from subrev.plans.params import CHURN_CUTOFF, CHURN_HORIZON_DAYS, LAST_MONTH
+from subrev.session import work_dir
 
 
 def mrr_forecast_12m(rates: DataFrame, movements: DataFrame, plans: DataFrame, tier_month: DataFrame,
@@ -63,22 +65,27 @@ CHURN_FEATURES = ("mrr", "is_free", "annual", "periods", "tenure_months", "month
                   "days_since_movement")
 
 
+def on_each_day(df: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Every row of ``df`` once per day, which is in the column ``cutoff``."""
+    return df.withColumn("cutoff", F.explode(F.array(*[F.lit(day).cast("date") for day in days])))
+
+
 def churn_features(periods: DataFrame, movements: DataFrame, payments: DataFrame, plans: DataFrame,
-                   customers: DataFrame, cutoff) -> DataFrame:
-    """One row per customer holding a period in force on ``cutoff`` (a date column or
-    literal), with features known on that day. Periods are in force when
-    start_date <= cutoff < valid_date; end dates after the cutoff are not used."""
-    c = F.lit(cutoff).cast("date") if not isinstance(cutoff, F.Column) else cutoff
+                   customers: DataFrame, cutoffs: Sequence[dt.date]) -> DataFrame:
+    """One row per ``cutoff`` and customer holding a period in force on that day, with
+    features known by then. Periods are in force when start_date <= cutoff < valid_date;
+    end dates after the cutoff are not used. Each table is read once for all cutoffs."""
+    c, key = F.col("cutoff"), ["customer_id", "cutoff"]
     annual = plans.select("plan_id", (F.col("billing_interval") == "annual").cast("int").alias("_annual"))
-    held = lookup_join(periods.filter((F.col("start_date") <= c) & (c < F.col("valid_date"))), annual,
-                       "plan_id", "left")
-    base = held.groupBy("customer_id").agg(
+    in_force = on_each_day(periods, cutoffs).filter((F.col("start_date") <= c) & (c < F.col("valid_date")))
+    held = lookup_join(in_force, annual, "plan_id", "left")
+    base = held.groupBy(*key).agg(
         F.sum("mrr").cast("double").alias("mrr"), F.count(F.lit(1)).cast("double").alias("periods"),
         F.max(F.coalesce("_annual", F.lit(0))).cast("double").alias("annual"),
         F.max("start_date").alias("_latest_start"))
     m = F.col("movement_type")
-    past = movements.filter(F.col("event_date") <= c)
-    moves = past.groupBy("customer_id").agg(
+    past = on_each_day(movements, cutoffs).filter(F.col("event_date") <= c)
+    moves = past.groupBy(*key).agg(
         F.count(F.lit(1)).cast("double").alias("movements"),
         F.count(F.when(m == "churn", 1)).cast("double").alias("past_churns"),
         F.count(F.when((m == "contraction") & (F.col("event_date") > F.date_sub(c, 180)), 1))
@@ -86,17 +93,18 @@ def churn_features(periods: DataFrame, movements: DataFrame, payments: DataFrame
         F.count(F.when((m == "expansion") & (F.col("event_date") > F.date_sub(c, 180)), 1))
         .cast("double").alias("upgrades_180d"),
         F.max("event_date").alias("_last_move"))
-    recent = payments.filter((F.col("payment_date") <= c) & (F.col("payment_date") > F.date_sub(c, 90)))
-    per_sub = recent.groupBy("subscription_id").agg(
+    recent = on_each_day(payments, cutoffs).filter(
+        (F.col("payment_date") <= c) & (F.col("payment_date") > F.date_sub(c, 90)))
+    per_sub = recent.groupBy("subscription_id", "cutoff").agg(
         F.count(F.when(F.col("status") == "failed", 1)).alias("_f"),
         F.count(F.when(F.col("status") == "succeeded", 1)).alias("_s"))
     owners = periods.select("subscription_id", "customer_id").distinct()
-    pays = per_sub.join(owners, "subscription_id").groupBy("customer_id").agg(
+    pays = per_sub.join(owners, "subscription_id").groupBy(*key).agg(
         F.sum("_f").cast("double").alias("failed_90d"), F.sum("_s").cast("double").alias("succeeded_90d"))
-    out = (base.join(moves, "customer_id", "left").join(pays, "customer_id", "left")
+    out = (base.join(moves, key, "left").join(pays, key, "left")
            .join(customers.select("customer_id", "signup_date"), "customer_id", "left"))
     return out.select(
-        "customer_id", "mrr", (F.col("mrr") == 0).cast("double").alias("is_free"), "annual", "periods",
+        *key, "mrr", (F.col("mrr") == 0).cast("double").alias("is_free"), "annual", "periods",
         F.coalesce((month_index(c) - month_index("signup_date")).cast("double"), F.lit(0.0)).alias("tenure_months"),
         (month_index(c) - month_index("_latest_start")).cast("double").alias("months_on_plan"),
         *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in
@@ -104,12 +112,12 @@ def churn_features(periods: DataFrame, movements: DataFrame, payments: DataFrame
         F.coalesce(F.datediff(c, "_last_move").cast("double"), F.lit(3650.0)).alias("days_since_movement"))
 
 
-def churn_labels(movements: DataFrame, cutoff, horizon_days: int = CHURN_HORIZON_DAYS) -> DataFrame:
-    """Customers with a churn movement in (cutoff, cutoff + horizon]."""
-    c = F.lit(cutoff).cast("date")
-    return (movements.filter((F.col("movement_type") == "churn") & (F.col("event_date") > c)
-                             & (F.col("event_date") <= F.date_add(c, horizon_days)))
-            .select("customer_id").distinct().withColumn("label", F.lit(1.0)))
+def churn_labels(movements: DataFrame, *cutoffs: dt.date, horizon_days: int = CHURN_HORIZON_DAYS) -> DataFrame:
+    """Customers with a churn movement in (cutoff, cutoff + horizon], for each cutoff."""
+    c, day = F.col("cutoff"), F.col("event_date")
+    return (on_each_day(movements.filter(F.col("movement_type") == "churn"), cutoffs)
+            .filter((day > c) & (day <= F.date_add(c, horizon_days)))
+            .select("customer_id", "cutoff").distinct().withColumn("label", F.lit(1.0)))
 
 
 def training_cutoffs(cutoff: dt.date, horizon_days: int = CHURN_HORIZON_DAYS, count: int = 8) -> list[dt.date]:
@@ -137,21 +145,18 @@ def churn_propensity(periods: DataFrame, movements: DataFrame, payments: DataFra
     fitted on earlier quarter-end cutoffs whose outcome window closed by the
     cutoff, using only rows dated on or before each training cutoff.
     """
-    # The inputs are read once per training cutoff; keep them for the duration of the fit.
-    kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (periods, movements, payments)]
+    spark, earlier = periods.sparkSession, training_cutoffs(cutoff, horizon_days)
+    path = f"{work_dir(spark, 'churn-features')}/features"
+    churn_features(periods, movements, payments, plans, customers, [*earlier, cutoff]).write.parquet(path)
+    features, is_training = spark.read.parquet(path), F.col("cutoff") < F.lit(cutoff)
+    labels = churn_labels(movements, *earlier, horizon_days=horizon_days)
+    train = features.filter(is_training).join(labels, ["customer_id", "cutoff"], "left").fillna(0.0, ["label"]).select(
+        "label", *CHURN_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train = None
-        for c in training_cutoffs(cutoff, horizon_days):
-            feats = churn_features(periods, movements, payments, plans, customers, c)
-            labels = churn_labels(movements, c, horizon_days)
-            labelled = feats.join(labels, "customer_id", "left").fillna(0.0, ["label"])
-            train = labelled if train is None else train.unionByName(labelled)
         assembler = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="raw_features")
         scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
         model = Pipeline(stages=[assembler, scaler, LogisticRegression(maxIter=50, regParam=0.001)]).fit(train)
     finally:
-        for df in kept:
-            df.unpersist()
-    scoring = churn_features(periods, movements, payments, plans, customers, cutoff)
-    scored = model.transform(scoring)
+        train.unpersist()
+    scored = model.transform(features.filter(~is_training))
     return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_score"))
