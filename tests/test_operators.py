@@ -30,6 +30,13 @@ def test_first_per_key_matches_sorting(spark):
     assert got == want
 
 
+def test_first_per_key_deals_keys_among_tasks(spark):
+    """No task has to sort a large part of the table."""
+    first = first_per_key(spark.range(8000).selectExpr("id div 2 as k", "id as n"), ["k"], [("n", True)])
+    sizes = [row["count"] for row in first.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
 def test_rank_descending_positions_and_running_totals(spark):
     rnd = random.Random(3)
     values = [Decimal(rnd.choice([0, 0, 0, 5, 10, 12, 99])) for _ in range(500)]
