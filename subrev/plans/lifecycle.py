@@ -62,15 +62,18 @@ def billing_schedule(periods: DataFrame, plans: DataFrame, as_of: dt.date = AS_O
 def billing_reconciliation(schedule: DataFrame, payments: DataFrame) -> DataFrame:
     """Expected against collected (succeeded) amounts per subscription and month.
 
-    Both sides are summed per (subscription, month) before the full join, so the
-    busiest subscription contributes one row per month.
+    Both sides are summed together, so nothing is sorted, and each task hands on one row
+    per month of the busiest subscription. Without a subscription or month the sides stay apart.
     """
-    expected = schedule.groupBy("subscription_id", month_start("due_date").alias("month")).agg(
-        F.sum("amount").alias("expected"))
-    collected = (payments.filter(F.col("status") == "succeeded")
-                 .groupBy("subscription_id", month_start("payment_date").alias("month"))
-                 .agg(F.sum("amount").alias("collected")))
-    both = expected.join(collected, ["subscription_id", "month"], "full")
+    nothing = F.lit(None).cast("decimal(12,2)")
+    due = schedule.select("subscription_id", month_start("due_date").alias("month"), F.lit(True).alias("_due"),
+                          F.col("amount").alias("expected"), nothing.alias("collected"))
+    paid = payments.filter(F.col("status") == "succeeded").select(
+        "subscription_id", month_start("payment_date").alias("month"), F.lit(False).alias("_due"),
+        nothing.alias("expected"), F.col("amount").alias("collected"))
+    apart = F.when(F.col("subscription_id").isNull() | F.col("month").isNull(), F.col("_due")).alias("_apart")
+    both = due.unionByName(paid).groupBy("subscription_id", "month", apart).agg(
+        F.sum("expected").alias("expected"), F.sum("collected").alias("collected"))
     e = F.coalesce(money("expected"), zero_money())
     c = F.coalesce(money("collected"), zero_money())
     status = (F.when(c == e, "matched").when((c == 0) & (e > 0), "missing")

@@ -180,3 +180,16 @@ def test_overlapping_periods_against_all_pairs(spark):
                     want[(a[1], a[0], b[0])] = days
     assert got == want
     assert (1, 900, 901) not in got
+
+
+def test_billing_reconciliation_sums_both_sides_together(spark):
+    schedule = spark.createDataFrame([(1, d("2024-01-05"), Decimal(10)), (1, d("2024-02-05"), Decimal(10)), (None, d("2024-01-05"), Decimal(10))],
+                                     "subscription_id bigint, due_date date, amount decimal(12,2)")
+    payments = spark.createDataFrame([(1, d("2024-01-06"), Decimal(4), "succeeded"), (1, d("2024-01-07"), Decimal(6), "succeeded"),
+                                      (1, d("2024-02-07"), Decimal(9), "failed"), (None, d("2024-01-07"), Decimal(7), "succeeded")],
+                                     "subscription_id bigint, payment_date date, amount decimal(10,2), status string")
+    found = lifecycle.billing_reconciliation(schedule, payments)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(row) for row in found.collect()} == {
+        (1, d("2024-01-01"), Decimal(10), Decimal(10), "matched"), (1, d("2024-02-01"), Decimal(10), Decimal(0), "missing"),
+        (None, d("2024-01-01"), Decimal(10), Decimal(0), "missing"), (None, d("2024-01-01"), Decimal(0), Decimal(7), "unexpected")}
